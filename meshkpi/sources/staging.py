@@ -55,9 +55,15 @@ def read_staging(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 
 def write_summary(summary: DataFrame, path: str) -> None:
-    """Write summary rows, replacing only the arrival-hour partitions present in them."""
+    """Write summary rows, replacing only the arrival-hour partitions present in them.
+
+    Rows are rebalanced on the hour first, so each hour is written as few
+    files (adaptive execution splits an oversized hour and packs small ones)
+    instead of one file per hour and task.
+    """
     (
         summary.select(*SUMMARY_COLUMNS)
+        .hint("rebalance", "arrival_hour")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("arrival_hour")
