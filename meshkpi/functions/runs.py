@@ -52,13 +52,10 @@ def dominant_cluster_field(info: Column, clusters: list[str], field: str) -> Col
     """
     if not clusters:
         return F.lit(None).cast("string")
-    sizes = [ap_count(info, c) for c in clusters]
-    most = F.greatest(*sizes) if len(sizes) > 1 else sizes[0]
-    out = None
-    for c, size in zip(clusters, sizes):
-        value = info.getField(c).getField(field)
-        out = F.when(size == most, value) if out is None else out.when(size == most, value)
-    return out
+    sizes = F.array(*[ap_count(info, c) for c in clusters])
+    values = F.array(*[info.getField(c).getField(field) for c in clusters])
+    first_largest = F.array_position(sizes, F.array_max(sizes))
+    return F.try_element_at(values, first_largest.cast("int"))
 
 
 def solver_runtime(info: Column, clusters: list[str]) -> Column:

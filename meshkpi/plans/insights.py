@@ -151,7 +151,14 @@ def reoptimisation_bursts(spark: SparkSession, tables_dir: str, gap_minutes: int
 
 def runtime_outliers(spark: SparkSession, tables_dir: str, sigmas: float = 3.0, min_rows: int = 10) -> DataFrame:
     """Runs whose end-to-end runtime exceeds mean + ``sigmas`` deviations of their solver version."""
-    s = _summary(spark, tables_dir).where(F.col("optimizer_e2e_runtime").isNotNull() & F.col("solver_version").isNotNull())
+    # The summary is read twice (statistics, then the rows); materialise the
+    # few columns needed once instead of planning and computing it twice.
+    s = (
+        _summary(spark, tables_dir)
+        .select("optimizationid", "arrival_hour", "solver_version", "optimizer_e2e_runtime")
+        .checkpoint()
+        .where(F.col("optimizer_e2e_runtime").isNotNull() & F.col("solver_version").isNotNull())
+    )
     stats = (
         s.groupBy("solver_version")
         .agg(F.count(F.lit(1)).alias("n"), F.avg("optimizer_e2e_runtime").alias("mu"), F.stddev_samp("optimizer_e2e_runtime").alias("sd"))

@@ -63,7 +63,8 @@ def outcome_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def outcome_success_rate(spark: SparkSession, tables_dir: str, as_of: str = "2026-03-31", lookback_days: int = 31) -> DataFrame:
     """Share of reconciled runs whose topology change succeeded, per partner."""
-    summary = run_summary(read_table(spark, tables_dir, STAGING))
+    # Reconciliation reads the summary twice (match keys, then rows): materialise it once.
+    summary = run_summary(read_table(spark, tables_dir, STAGING)).checkpoint()
     recent = OC.recent_outcomes(read_table(spark, tables_dir, "change_outcomes"), as_of, lookback_days)
     updated = OC.outcome_update(summary, recent)
     reconciled = (F.col("topology_change_succeeded") + F.col("topology_change_failed")) == 1
