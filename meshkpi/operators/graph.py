@@ -2,9 +2,11 @@
 
 A proposal is a small graph stored in one row: node a has an edge to node b
 when a radio of a names b's id as its parent.  Hop depth and loops are
-computed in the row with higher-order functions (a bounded relaxation and a
-transitive closure over at most as many rounds as the proposal has nodes),
-so no shuffle or self-join is needed however many runs there are.
+computed in the row with higher-order functions, so no shuffle or self-join
+is needed however many runs there are.  Ids are first turned into item
+positions once, so every round works on small integer arrays: hop depth is a
+bounded relaxation (at most one round per node), and loops come from a
+transitive closure by repeated squaring (about log2(nodes) rounds).
 """
 
 from __future__ import annotations
@@ -19,68 +21,61 @@ def _parents(node: Column) -> Column:
     return F.coalesce(F.array_distinct(F.filter(ids, lambda p: F.length(p) > 0)), F.array().cast("array<string>"))
 
 
+def _positions(n: Column) -> Column:
+    """1 .. n, or an empty array when n is 0."""
+    return F.filter(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda j: j <= n)
+
+
 def hop_depths(proposed: Column) -> Column:
     """Per proposed node (same order), the fewest edges to a gateway node.
 
     0 for a node flagged gateway; NULL when no gateway is reachable.
     """
     n = F.coalesce(F.array_size(proposed), F.lit(0))
-    parents = F.transform(proposed, lambda x: _parents(x))
     ids = F.transform(proposed, lambda x: x.getField("id"))
     is_gw = F.transform(proposed, lambda x: F.coalesce(x.getField("isGateway"), F.lit(False)))
+    # For every item, the positions of the items its radios name as parent.
+    parent_pos = F.transform(
+        proposed,
+        lambda x: F.filter(_positions(n), lambda j: F.array_contains(_parents(x), F.try_element_at(ids, j))),
+    )
     init = F.transform(is_gw, lambda g: F.when(g, F.lit(0)))
 
     def relax(depth, _):
-        def one(x, i):
-            via = F.transform(
-                F.filter(
-                    F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-                    lambda j: (j <= n) & F.coalesce(F.array_contains(F.try_element_at(parents, i + 1), F.try_element_at(ids, j)), F.lit(False)),
-                ),
-                lambda j: F.try_element_at(depth, j) + 1,
-            )
-            return F.when(F.try_element_at(is_gw, i + 1), F.lit(0)).otherwise(F.least(F.try_element_at(depth, i + 1), F.array_min(via)))
-
-        return F.transform(proposed, one)
+        return F.transform(
+            parent_pos,
+            lambda ps, i: F.when(F.try_element_at(is_gw, i + 1), F.lit(0)).otherwise(
+                F.least(F.try_element_at(depth, i + 1), F.array_min(F.transform(ps, lambda j: F.try_element_at(depth, j) + 1)))
+            ),
+        )
 
-    rounds = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    return F.aggregate(rounds, init, relax)
+    return F.aggregate(_positions(n), init, relax)
 
 
 def cycle_nodes(proposed: Column) -> Column:
     """Sorted distinct ids of nodes that can follow parent edges back to themselves."""
-    n = F.coalesce(F.array_size(proposed), F.lit(0))
     ids = F.transform(proposed, lambda x: x.getField("id"))
     present = F.array_distinct(F.filter(ids, lambda i: i.isNotNull()))
-    # Edges by id: the union of the parents named by every item with that id.
-    edges = F.transform(
+    m = F.coalesce(F.array_size(present), F.lit(0))
+    # Edges by id, as positions in `present`: the union over every item with that id.
+    parent_ids = F.transform(
         present,
-        lambda v: F.array_intersect(
-            F.array_distinct(F.flatten(F.transform(F.filter(proposed, lambda x: x.getField("id") == v), lambda x: _parents(x)))),
-            present,
+        lambda v: F.array_distinct(F.flatten(F.transform(F.filter(proposed, lambda x: x.getField("id") == v), lambda x: _parents(x)))),
+    )
+    edges = F.transform(
+        parent_ids,
+        lambda ps: F.array_distinct(
+            F.filter(F.transform(ps, lambda p: F.array_position(present, p).cast("int")), lambda k: k > 0)
         ),
     )
-    m = F.array_size(present)
+    rounds = F.ceil(F.log2(F.greatest(m, F.lit(1)) + 1)).cast("int") + 1
 
-    def grow(reach, _):
+    def square(reach, _):
         return F.transform(
             reach,
-            lambda r: F.array_distinct(
-                F.concat(
-                    r,
-                    F.flatten(
-                        F.transform(
-                            F.filter(F.sequence(F.lit(1), F.greatest(m, F.lit(1))), lambda j: (j <= m) & F.array_contains(r, F.try_element_at(present, j))),
-                            lambda j: F.try_element_at(edges, j),
-                        )
-                    ),
-                )
-            ),
+            lambda r: F.array_distinct(F.concat(r, F.flatten(F.transform(r, lambda k: F.try_element_at(reach, k))))),
         )
 
-    reach = F.aggregate(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), edges, grow)
-    on_loop = F.filter(
-        F.sequence(F.lit(1), F.greatest(m, F.lit(1))),
-        lambda j: (j <= m) & F.coalesce(F.array_contains(F.try_element_at(reach, j), F.try_element_at(present, j)), F.lit(False)),
-    )
+    reach = F.aggregate(F.sequence(F.lit(1), rounds), edges, square)
+    on_loop = F.filter(_positions(m), lambda j: F.array_contains(F.try_element_at(reach, j), j))
     return F.array_sort(F.transform(on_loop, lambda j: F.try_element_at(present, j)))

@@ -200,20 +200,23 @@ def approx_distinct_nodes(spark: SparkSession, tables_dir: str, rsd: float = 0.0
 
 def proposed_hop_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hop depth of every proposed node from a gateway over proposed uplinks."""
-    df = _staging(spark, tables_dir).where(F.array_size("optimizedTopology") > 0)
+    df = TP.spread(_staging(spark, tables_dir).where(F.array_size("optimizedTopology") > 0))
     with_depth = df.select(
         F.col("id").alias("optimizationid"),
         arrival_hour().alias("arrival_hour"),
-        F.arrays_zip(F.col("optimizedTopology").getField("id").alias("nodemac"), G.hop_depths(F.col("optimizedTopology")).alias("depth")).alias("z"),
+        F.col("optimizedTopology").getField("id").alias("ids"),
+        G.hop_depths(F.col("optimizedTopology")).alias("depths"),
     )
-    return with_depth.select("optimizationid", "arrival_hour", F.inline("z")).select(
-        "optimizationid", "arrival_hour", "nodemac", F.col("depth").cast("int").alias("depth")
+    return with_depth.select(
+        "optimizationid", "arrival_hour", "ids", F.posexplode("depths").alias("i", "depth")
+    ).select(
+        "optimizationid", "arrival_hour", F.try_element_at("ids", F.col("i") + 1).alias("nodemac"), F.col("depth").cast("int").alias("depth")
     )
 
 
 def unreachable_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Proposed nodes per response that cannot reach a gateway over proposed uplinks."""
-    df = _staging(spark, tables_dir).where(F.array_size("optimizedTopology") > 0)
+    df = TP.spread(_staging(spark, tables_dir).where(F.array_size("optimizedTopology") > 0))
     depths = G.hop_depths(F.col("optimizedTopology"))
     return df.select(
         F.col("id").alias("optimizationid"),
@@ -225,7 +228,7 @@ def unreachable_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parent_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses whose proposed uplinks form a loop, with the nodes on loops."""
-    df = _staging(spark, tables_dir).where(F.array_size("optimizedTopology") > 0)
+    df = TP.spread(_staging(spark, tables_dir).where(F.array_size("optimizedTopology") > 0))
     out = df.select(
         F.col("id").alias("optimizationid"),
         arrival_hour().alias("arrival_hour"),
