@@ -1,11 +1,12 @@
 """Unnesting the two topologies and matching them node by node, radio by radio.
 
 A run's current and proposed topology live inside one row, so matching them is
-an inner equi-join inside the row.  It is written with higher-order functions:
-each current item only meets the proposed items that carry its key, and the
-run-wide lookups (radar list, the parent's radios) are evaluated while the
-row is still whole.  Only then is the narrow pair array exploded.  No shuffle
-happens here, and no cross product of the two lists is materialised.
+an inner equi-join inside the row: a chain of explodes in which each current
+item only meets the proposed items that carry its key (the lists are filtered
+before they are exploded).  The run-wide lookups (uncleared radar channels,
+the radios of each proposed node) are reduced to what they need while the row
+is still whole.  No shuffle happens here, and no cross product of the two
+lists is materialised.
 
 Items with a NULL key, and items on one side only, produce no pair; repeated
 keys multiply.

@@ -19,7 +19,7 @@ from meshkpi.operators import nodes as N
 from meshkpi.operators import topology as TP
 from meshkpi.operators.summary import run_level, run_summary as build_run_summary
 from meshkpi.sources.storage import read_table, work_path
-from meshkpi.sources.staging import write_summary, read_summary
+from meshkpi.sources.staging import write_summary
 
 STAGING = "solver_responses"
 
@@ -227,9 +227,11 @@ def run_radio_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_summary(spark: SparkSession, tables_dir: str, summary_path: str | None = None) -> DataFrame:
     """The flagship KPI build over all staged responses.
 
-    The summary is written partitioned by arrival hour (to ``summary_path``,
-    or a fresh work folder) and read back.
+    The summary is computed once (checkpointed), written partitioned by
+    arrival hour (to ``summary_path``, or a fresh work folder), and the
+    materialised rows are returned.
     """
     path = summary_path or work_path(spark, "run_summary")
-    write_summary(build_run_summary(_staging(spark, tables_dir)), path)
-    return read_summary(spark, path)
+    summary = build_run_summary(_staging(spark, tables_dir)).checkpoint()
+    write_summary(summary, path)
+    return summary

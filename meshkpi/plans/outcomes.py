@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from meshkpi.operators import outcomes as OC
 from meshkpi.operators.summary import run_summary
-from meshkpi.plans.tables import create_summary_table, reconcile_summary_table, unique_table_name
-from meshkpi.sources.catalog import overwrite_partitions
-from meshkpi.sources.storage import read_table
+from meshkpi.plans.tables import reconcile_summary_folder
+from meshkpi.sources.staging import read_summary, write_summary
+from meshkpi.sources.storage import read_table, work_path
 
 STAGING = "solver_responses"
 
@@ -27,19 +27,18 @@ def outcome_match(spark: SparkSession, tables_dir: str, as_of: str = "2026-03-28
 
 
 def outcome_update(
-    spark: SparkSession, tables_dir: str, as_of: str = "2026-03-28", lookback_days: int = 1, table: str | None = None
+    spark: SparkSession, tables_dir: str, as_of: str = "2026-03-28", lookback_days: int = 1, summary_path: str | None = None
 ) -> DataFrame:
-    """Build the summary table, then reconcile its outcome flags in place.
+    """Build the summary folder, then reconcile its outcome flags in place.
 
     Only the arrival-hour partitions that hold a matched row whose flags
-    change are rewritten.
+    change are rewritten.  Returns the summary as stored afterwards.
     """
-    name = table or unique_table_name("run_summary")
-    create_summary_table(spark, name)
-    overwrite_partitions(run_summary(read_table(spark, tables_dir, STAGING)), name)
+    path = summary_path or work_path(spark, "run_summary")
+    write_summary(run_summary(read_table(spark, tables_dir, STAGING)), path)
     recent = OC.recent_outcomes(read_table(spark, tables_dir, "change_outcomes"), as_of, lookback_days)
-    reconcile_summary_table(spark, name, recent)
-    return spark.table(name)
+    reconcile_summary_folder(spark, path, recent)
+    return read_summary(spark, path)
 
 
 def outcome_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
