@@ -235,3 +235,21 @@ def parent_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
         G.cycle_nodes(F.col("optimizedTopology")).alias("cycle_nodes"),
     )
     return out.where(F.array_size("cycle_nodes") > 0)
+
+
+def uplink_band_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per partner and day, proposed uplinks per band and each band's share.
+
+    Follows how backhaul moves between bands (for instance towards 6 GHz) as
+    optimiser versions roll out.  Day is the event day of the run summary.
+    """
+    s = _summary(spark, tables_dir).withColumn("day", F.substring("timewindow", 1, 10))
+    bands = {"5g": "bhrecomm5g", "5gl": "bhrecomm5gl", "5gu": "bhrecomm5gu", "6g": "bhrecomm6g", "24g": "bhrecomm24g"}
+    out = s.groupBy("partnerid", "day").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.sum("bhrecomm").alias("uplinks"),
+        *[F.sum(col).alias(f"uplinks_{b}") for b, col in bands.items()],
+    )
+    return out.withColumns(
+        {f"share_{b}": F.try_divide(F.col(f"uplinks_{b}"), F.col("uplinks")) for b in bands}
+    )
