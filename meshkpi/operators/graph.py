@@ -26,19 +26,31 @@ def _positions(n: Column) -> Column:
     return F.filter(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda j: j <= n)
 
 
-def hop_depths(proposed: Column) -> Column:
-    """Per proposed node (same order), the fewest edges to a gateway node.
-
-    0 for a node flagged gateway; NULL when no gateway is reachable.
-    """
+def parent_positions(proposed: Column) -> Column:
+    """For every proposed item, the positions (from 1) of the items its radios name as parent."""
     n = F.coalesce(F.array_size(proposed), F.lit(0))
     ids = F.transform(proposed, lambda x: x.getField("id"))
-    is_gw = F.transform(proposed, lambda x: F.coalesce(x.getField("isGateway"), F.lit(False)))
-    # For every item, the positions of the items its radios name as parent.
-    parent_pos = F.transform(
+    return F.transform(
         proposed,
         lambda x: F.filter(_positions(n), lambda j: F.array_contains(_parents(x), F.try_element_at(ids, j))),
     )
+
+
+def gateway_flags(proposed: Column) -> Column:
+    """Per proposed item, whether it is flagged gateway (NULL counts as no)."""
+    return F.transform(proposed, lambda x: F.coalesce(x.getField("isGateway"), F.lit(False)))
+
+
+def hop_depths(proposed: Column, parent_pos: Column | None = None, is_gw: Column | None = None) -> Column:
+    """Per proposed node (same order), the fewest edges to a gateway node.
+
+    0 for a node flagged gateway; NULL when no gateway is reachable.  Pass
+    ``parent_pos`` and ``is_gw`` as already computed columns (see
+    with_hop_depths) so that the relaxation rounds do not recompute them.
+    """
+    parent_pos = parent_positions(proposed) if parent_pos is None else parent_pos
+    is_gw = gateway_flags(proposed) if is_gw is None else is_gw
+    n = F.coalesce(F.array_size(parent_pos), F.lit(0))
     init = F.transform(is_gw, lambda g: F.when(g, F.lit(0)))
 
     def relax(depth, _):
@@ -52,6 +64,16 @@ def hop_depths(proposed: Column) -> Column:
     return F.aggregate(_positions(n), init, relax)
 
 
+def with_hop_depths(df, proposed: str = "optimizedTopology", out: str = "depths"):
+    """Add the hop depth array of each row's proposal as column ``out``.
+
+    The edge positions and gateway flags are computed in a projection of
+    their own first, so each relaxation round only reads them.
+    """
+    staged = df.withColumns({"_parent_pos": parent_positions(F.col(proposed)), "_is_gw": gateway_flags(F.col(proposed))})
+    return staged.withColumn(out, hop_depths(F.col(proposed), F.col("_parent_pos"), F.col("_is_gw"))).drop("_parent_pos", "_is_gw")
+
+
 def cycle_nodes(proposed: Column) -> Column:
     """Sorted distinct ids of nodes that can follow parent edges back to themselves."""
     ids = F.transform(proposed, lambda x: x.getField("id"))

@@ -140,15 +140,18 @@ def radio_pairs(staging: DataFrame, cfg: KpiConfig = DEFAULT_CONFIG, keep: list[
     kept = [c for c in rows.columns if c not in ("topology", "optimizedTopology", "_uncleared", "_offers")]
     carry = kept + ["_uncleared", "_offers"]
     nodes = rows.select(*carry, "optimizedTopology", F.explode("topology").alias("c"))
+    # Outer explodes over the filtered lists, then an explicit NULL filter:
+    # a plain explode makes Catalyst infer a size filter that evaluates each
+    # list filter a second time.
     matched = nodes.select(
         *carry, "c",
-        F.explode(F.filter("optimizedTopology", lambda o: o.getField("id") == F.col("c").getField("id"))).alias("o"),
-    )
+        F.explode_outer(F.filter("optimizedTopology", lambda o: o.getField("id") == F.col("c").getField("id"))).alias("o"),
+    ).where(F.col("o").isNotNull())
     cur = matched.select(*carry, "c", F.col("o").getField("wifiConfig").alias("_opt_radios"), F.explode(F.col("c").getField("wifiConfig")).alias("cr"))
     pairs = cur.select(
         *carry, "c", "cr",
-        F.explode(F.filter("_opt_radios", lambda r: r.getField("freqBand") == F.col("cr").getField("freqBand"))).alias("r"),
-    )
+        F.explode_outer(F.filter("_opt_radios", lambda r: r.getField("freqBand") == F.col("cr").getField("freqBand"))).alias("r"),
+    ).where(F.col("r").isNotNull())
     c, cr, r = F.col("c"), F.col("cr"), F.col("r")
     dfs = F.when(
         r.getField("channel").isin(*cfg.dfs_channels), R.flag(F.array_contains("_uncleared", r.getField("channel")))

@@ -201,14 +201,19 @@ def approx_distinct_nodes(spark: SparkSession, tables_dir: str, rsd: float = 0.0
 def proposed_hop_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hop depth of every proposed node from a gateway over proposed uplinks."""
     df = TP.spread(_staging(spark, tables_dir).where(F.array_size("optimizedTopology") > 0))
-    with_depth = df.select(
-        F.col("id").alias("optimizationid"),
-        arrival_hour().alias("arrival_hour"),
-        F.col("optimizedTopology").getField("id").alias("ids"),
-        G.hop_depths(F.col("optimizedTopology")).alias("depths"),
+    with_depth = G.with_hop_depths(
+        df.select(
+            F.col("id").alias("optimizationid"),
+            arrival_hour().alias("arrival_hour"),
+            F.col("optimizedTopology").getField("id").alias("ids"),
+            "optimizedTopology",
+        )
     )
+    # The outer form keeps Catalyst from inferring a size filter on the depth
+    # array and evaluating the relaxation a second time below the shuffle;
+    # proposals are non-empty here, so it adds no NULL row.
     return with_depth.select(
-        "optimizationid", "arrival_hour", "ids", F.posexplode("depths").alias("i", "depth")
+        "optimizationid", "arrival_hour", "ids", F.posexplode_outer("depths").alias("i", "depth")
     ).select(
         "optimizationid", "arrival_hour", F.try_element_at("ids", F.col("i") + 1).alias("nodemac"), F.col("depth").cast("int").alias("depth")
     )
@@ -217,12 +222,14 @@ def proposed_hop_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unreachable_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Proposed nodes per response that cannot reach a gateway over proposed uplinks."""
     df = TP.spread(_staging(spark, tables_dir).where(F.array_size("optimizedTopology") > 0))
-    depths = G.hop_depths(F.col("optimizedTopology"))
-    return df.select(
-        F.col("id").alias("optimizationid"),
-        arrival_hour().alias("arrival_hour"),
+    with_depth = G.with_hop_depths(
+        df.select(F.col("id").alias("optimizationid"), arrival_hour().alias("arrival_hour"), "optimizedTopology")
+    )
+    return with_depth.select(
+        "optimizationid",
+        "arrival_hour",
         F.array_size("optimizedTopology").alias("proposed_nodes"),
-        F.array_size(F.filter(depths, lambda d: d.isNull())).alias("unreachable"),
+        F.array_size(F.filter("depths", lambda d: d.isNull())).alias("unreachable"),
     )
 
 
