@@ -1,4 +1,4 @@
-"""Per-node views of the radio pairs that the reference windows compute.
+"""Per-node views of the radio pairs, computed without windows over raw pairs.
 
 Each is computed from pairs pre-aggregated per (arrival hour, run, node,
 band) and expanded back to one row per pair, instead of a window over raw

@@ -20,7 +20,12 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a named Parquet table of a tables folder."""
+    """Read a named Parquet table of a tables folder.
+
+    Also makes sure the session has a checkpoint folder, since jobs cut
+    lineage with DataFrame.checkpoint().
+    """
+    checkpoint_root(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
