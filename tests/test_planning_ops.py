@@ -156,3 +156,23 @@ def test_graph_matches_brute_force(spark, odd_dir):
         nodes = [n.asDict(recursive=True) if n is not None else {"id": None, "isGateway": None, "wifiConfig": None} for n in r.t]
         assert list(r.d) == _bfs_depths(nodes)
         assert list(r.c) == _brute_cycles(nodes)
+
+
+def test_loops_and_depths_on_a_built_proposal(spark):
+    from builders import opt_node, opt_radio, response, staging
+
+    # Made-up proposal: a and b uplink to each other, c hangs off a, d names
+    # itself, e reaches the gateway g in two hops through f.
+    proposal = [
+        opt_node("g", [opt_radio("5G", "36", "80", "", [])], is_gateway=True),
+        opt_node("a", [opt_radio("5G", "36", "80", "b", [])]),
+        opt_node("b", [opt_radio("5G", "36", "80", "a", []), opt_radio("2.4G", "6", "20", "", [])]),
+        opt_node("c", [opt_radio("5G", "36", "80", "a", [])]),
+        opt_node("d", [opt_radio("5G", "36", "80", "d", [])]),
+        opt_node("f", [opt_radio("5G", "36", "80", "g", [])]),
+        opt_node("e", [opt_radio("5G", "36", "80", "f", [])]),
+    ]
+    df = staging(spark, [response(proposal=proposal)])
+    [r] = df.select(G.hop_depths(F.col("optimizedTopology")).alias("d"), G.cycle_nodes(F.col("optimizedTopology")).alias("c")).collect()
+    assert list(r.c) == ["a", "b", "d"]
+    assert list(r.d) == [0, None, None, None, None, 1, 2]
