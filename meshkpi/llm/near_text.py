@@ -14,8 +14,10 @@
 A bucket is never expanded into all its pairs.  Its members first meet one hub
 member; the hub then leaves and only members that are still in different
 components go on, so a bucket with thousands of near copies collapses at once.
-What a few hubs leave over is compared bitmap by bitmap, in tiles spread over
-tasks.
+What the hubs leave over is compared bitmap by bitmap, in tiles spread over
+tasks.  There a second bitmap, of the whole set's parity, bounds the number of
+shingles that two texts do not share and rules out nearly every pair below the
+threshold.
 """
 
 from __future__ import annotations
@@ -35,8 +37,9 @@ from meshkpi.llm.work import stored
 BANDS, BAND_ROWS = 32, 5
 SAMPLES = BANDS * BAND_ROWS
 SKETCH_WORDS = 8
-HUB_PASSES = 3
-TILE = 1024
+HUB_PASSES = 2
+PARITY_WORDS = 64
+TILE = 4096
 
 _random = np.random.Generator(np.random.PCG64(7))
 _FLIP = _random.integers(0, 1 << 32, SAMPLES, dtype=np.uint32)[:, None]
@@ -110,12 +113,16 @@ def _describe(width: int):
 
 
 def _full_sets(width: int):
+    """doc_id, text -> id, the sorted set and the parity bitmap of its hashes."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(_text_sets(batch.column(1), width))
             ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             values = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, pa.array(values))], names=["id", "shingles"])
+            bits = [np.bincount((own & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1 for own in sets]
+            parity = np.packbits(np.array(bits, np.uint8).reshape(len(sets), -1), axis=1, bitorder="little").view(np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, pa.array(values)), _lists(parity)], names=["id", "shingles", "parity"])
 
     return run
 
@@ -134,23 +141,27 @@ def _differing_bits(a: str, b: str):
     return sum(F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in range(SKETCH_WORDS))
 
 
-def _tile_pairs(most_bits: int):
-    """Pairs of one tile whose bitmaps are close and whose components differ."""
+def _tile_pairs(most_bits: int, similarity: float):
+    """Pairs of one tile that may be similar enough and whose components differ.
+
+    The population count of two parity bitmaps' XOR is at most the number of
+    shingles that only one of the sets has, so no similar pair is lost here.
+    """
+    unshared = (1 - similarity) / (1 + similarity)
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        own = rows[rows.side != 1]
-        other = rows[rows.side != 0]
-        a, b = np.stack(own["sketch"].to_numpy()).view(np.uint64), None
-        if len(other) == 0:
-            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        b = np.stack(other["sketch"].to_numpy()).view(np.uint64)
-        left, right = [], []
-        for k in range(len(a)):
-            near = np.bitwise_count(a[k][None, :] ^ b).sum(axis=1) <= most_bits
-            near &= other["component"].to_numpy() != own["component"].iat[k]
-            hits = other["id"].to_numpy()[near]
-            left.append(np.full(len(hits), own["id"].iat[k]))
-            right.append(hits)
+        own, other = (
+            {c: np.stack(side[c].to_numpy()).view(np.uint64) if c in ("sketch", "parity") else side[c].to_numpy() for c in side.columns} if len(side) else None
+            for side in (rows[rows["side"] != 1], rows[rows["side"] != 0])
+        )
+        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for k in range(len(own["id"]) if own and other else 0):
+            near = np.flatnonzero(other["component"] != own["component"][k])
+            near = near[np.bitwise_count(own["sketch"][k] ^ other["sketch"][near]).sum(axis=1) <= most_bits]
+            apart = np.bitwise_count(own["parity"][k] ^ other["parity"][near]).sum(axis=1)
+            near = near[apart <= unshared * (own["n_shingles"][k] + other["n_shingles"][near]) + 1e-6]
+            left.append(np.full(len(near), own["id"][k]))
+            right.append(other["id"][near])
         a, b = np.concatenate(left), np.concatenate(right)
         return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
 
@@ -184,11 +195,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_pct: int
     )
     buckets = classes.select(F.explode("bands").alias("bucket"), "id")
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    buckets = stored(buckets.join(shared, "bucket").select("bucket", "id"), "text-buckets")
+    shared = stored(buckets.join(shared, "bucket").select("bucket", "id", "members"), "text-buckets")
+    # A text that others were copied from meets more of them than they meet each other.
+    central = shared.groupBy("id").agg(F.sum("members").alias("met"))
+    buckets = stored(shared.join(central, "id").select("bucket", "id", "met"), "text-buckets")
 
     members = buckets.select("id").distinct()
     sets = stored(
-        docs.join(members, docs.doc_id == members.id, "left_semi").mapInArrow(_full_sets(shingle_words), "id long, shingles array<long>"),
+        docs.join(members, docs.doc_id == members.id, "left_semi").mapInArrow(_full_sets(shingle_words), "id long, shingles array<long>, parity array<long>"),
         "shingle-sets",
     )
     sketches = classes.select("id", "sketch", "n_shingles")
@@ -221,7 +235,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_pct: int
     left = buckets.withColumn("component", F.col("id"))
     components = None
     for turn in range(HUB_PASSES):
-        order = F.struct(F.xxhash64("id", F.lit(turn)), "id")
+        order = F.struct(-F.col("met") if turn == 0 else F.xxhash64("id", F.lit(turn)), "id")
         hubs = left.groupBy("bucket").agg(F.min(order)["id"].alias("hub"), F.min_by("component", order).alias("hub_component"))
         pairs = (
             left.join(hubs, "bucket").where("component <> hub_component")
@@ -229,7 +243,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_pct: int
         )
         links = stored(links.union(confirmed(pairs)).distinct(), "text-links")
         components = stored(connected_components(links), "text-components")
-        left = buckets.join(components, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+        left = buckets.join(components, "id", "left").select("bucket", "id", "met", F.coalesce("component", "id").alias("component"))
         open_ = left.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("members")).where("lo <> hi")
         if turn == 0:  # a pair has met its only other member
             open_ = open_.where("members > 2")
@@ -239,13 +253,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_pct: int
     else:
         counts = left.groupBy("bucket").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
         tiles = (
-            left.join(counts, "bucket").join(sketches.select("id", "sketch"), "id")
+            left.join(counts, "bucket").join(sketches, "id").join(sets.select("id", "parity").dropDuplicates(["id"]), "id")
             .withColumn("own", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-            .select("bucket", "id", "component", "sketch", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"),
+            .select("bucket", "id", "component", "sketch", "parity", "n_shingles", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"),
                     F.when(F.col("own") == F.col("with"), 2).when(F.col("own") < F.col("with"), 0).otherwise(1).alias("side"))
         )
-        pairs = tiles.groupBy("bucket", "i", "j").applyInPandas(_tile_pairs(most_bits), "a long, b long").distinct()
+        pairs = tiles.groupBy("bucket", "i", "j").applyInPandas(_tile_pairs(most_bits, similarity_pct / 100), "a long, b long").distinct()
         links = stored(links.union(confirmed(pairs)).distinct(), "text-links")
         components = connected_components(links)
 
