@@ -109,7 +109,7 @@ def maximal_segments(at: np.ndarray, gain: np.ndarray, step_down: float) -> list
     """
     stack: list[tuple[int, int, float, float]] = []  # first, last, total before, total after
     total, last = 0.0, -1
-    for position, value in zip(at.tolist(), gain.tolist(), strict=True):
+    for position, value in zip(np.asarray(at).tolist(), np.asarray(gain).tolist(), strict=True):
         total -= step_down * (position - last - 1)
         first, before, total = position, total, total + value
         last = position

@@ -95,7 +95,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     number = F.transform("embedding", lambda x: x.cast("double") + 0.0)
     usable = finite() & F.exists("embedding", lambda x: x != 0) & F.col("label").isNotNull()
     rows = stored(
-        vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", F.when(usable, F.xxhash64(number)).alias("key"), F.when(usable, number).alias("embedding")),
+        vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", F.when(usable, F.xxhash64("label", number)).alias("key"), F.when(usable, number).alias("embedding")),
         "vectors",
     )
     distinct = stored(
