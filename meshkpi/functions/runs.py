@@ -58,6 +58,14 @@ def dominant_cluster_field(info: Column, clusters: list[str], field: str) -> Col
     return F.try_element_at(values, first_largest.cast("int"))
 
 
+def decimal_number(text: Column) -> Column:
+    """A decimal number (sign, fraction and exponent allowed) as a double, else NULL.
+
+    A plain cast would also take NaN, Infinity and type suffixes like 12d.
+    """
+    return F.when(text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), text.try_cast("double"))
+
+
 def solver_runtime(info: Column, clusters: list[str]) -> Column:
     """Sum of the last ``solver_runtime`` item of every cluster.
 
@@ -67,10 +75,10 @@ def solver_runtime(info: Column, clusters: list[str]) -> Column:
     total = F.lit(0.0)
     for c in clusters:
         last = F.try_element_at(info.getField(c).getField("solver_runtime"), F.lit(-1))
-        total = total + F.coalesce(last.try_cast("double"), F.lit(0.0))
+        total = total + F.coalesce(decimal_number(last), F.lit(0.0))
     return total
 
 
 def e2e_runtime(info: Column) -> Column:
     """The optimiser's end-to-end runtime as a double; NULL when not a number."""
-    return info.getField("optimizer_e2e_runtime").try_cast("double")
+    return decimal_number(info.getField("optimizer_e2e_runtime"))

@@ -134,7 +134,7 @@ def radio_pairs(staging: DataFrame, cfg: KpiConfig = DEFAULT_CONFIG, keep: list[
             F.transform(o.getField("wifiConfig"), lambda r: F.struct(r.getField("channel").alias("channel"))).alias("wifiConfig"),
         ),
     )
-    rows = spread(staging).select(
+    rows = staging.select(
         *keep, "topology", "optimizedTopology", uncleared.alias("_uncleared"), offers.alias("_offers")
     )
     kept = [c for c in rows.columns if c not in ("topology", "optimizedTopology", "_uncleared", "_offers")]
@@ -179,19 +179,6 @@ def radio_pairs(staging: DataFrame, cfg: KpiConfig = DEFAULT_CONFIG, keep: list[
     return with_radio_flags(flat, cfg)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer partitions than task slots over all slots.
-
-    The in-row topology work is CPU-bound.  A large table already arrives in
-    many splits and is left alone (no shuffle); a table held in one or two
-    row groups would otherwise be processed by one or two tasks.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < max(2, slots // 2):
-        return df.repartition(slots)
-    return df
-
-
 def with_radio_flags(pairs: DataFrame, cfg: KpiConfig = DEFAULT_CONFIG) -> DataFrame:
     """Add the per-radio predicates that only need the pair's own columns."""
     role = R.gateway_role(F.col("model"), F.col("isGateway"), cfg)

@@ -180,13 +180,13 @@ def approx_runtime_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
     )
 
 
-def approx_distinct_locations(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct home networks per partner and day (HyperLogLog++)."""
+def approx_distinct_locations(spark: SparkSession, tables_dir: str, precision: int = 14) -> DataFrame:
+    """Approximate distinct home networks per partner and day (HLL sketch, exact for small counts)."""
     df = _staging(spark, tables_dir).where(F.col("locationId").isNotNull() & F.col("createdAt").isNotNull())
     return df.groupBy(
         F.col("locationProfile").getField("features").getField("partnerId").alias("partnerid"),
         F.substring("createdAt", 1, 10).alias("day"),
-    ).agg(F.approx_count_distinct("locationId", rsd).alias("locations"))
+    ).agg(F.hll_sketch_estimate(F.hll_sketch_agg("locationId", precision)).alias("locations"))
 
 
 def approx_distinct_nodes(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
@@ -200,7 +200,7 @@ def approx_distinct_nodes(spark: SparkSession, tables_dir: str, rsd: float = 0.0
 
 def proposed_hop_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hop depth of every proposed node from a gateway over proposed uplinks."""
-    df = TP.spread(_staging(spark, tables_dir).where(F.array_size("optimizedTopology") > 0))
+    df = _staging(spark, tables_dir).where(F.array_size("optimizedTopology") > 0)
     with_depth = G.with_hop_depths(
         df.select(
             F.col("id").alias("optimizationid"),
@@ -221,7 +221,7 @@ def proposed_hop_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unreachable_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Proposed nodes per response that cannot reach a gateway over proposed uplinks."""
-    df = TP.spread(_staging(spark, tables_dir).where(F.array_size("optimizedTopology") > 0))
+    df = _staging(spark, tables_dir).where(F.array_size("optimizedTopology") > 0)
     with_depth = G.with_hop_depths(
         df.select(F.col("id").alias("optimizationid"), arrival_hour().alias("arrival_hour"), "optimizedTopology")
     )
@@ -235,7 +235,7 @@ def unreachable_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parent_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses whose proposed uplinks form a loop, with the nodes on loops."""
-    df = TP.spread(_staging(spark, tables_dir).where(F.array_size("optimizedTopology") > 0))
+    df = _staging(spark, tables_dir).where(F.array_size("optimizedTopology") > 0)
     out = df.select(
         F.col("id").alias("optimizationid"),
         arrival_hour().alias("arrival_hour"),
@@ -249,6 +249,8 @@ def uplink_band_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Follows how backhaul moves between bands (for instance towards 6 GHz) as
     optimiser versions roll out.  Day is the event day of the run summary.
+    Uplinks with any other band label (such as 24G) count as other, so shares
+    add up to 1.
     """
     s = _summary(spark, tables_dir).withColumn("day", F.substring("timewindow", 1, 10))
     bands = {"5g": "bhrecomm5g", "5gl": "bhrecomm5gl", "5gu": "bhrecomm5gu", "6g": "bhrecomm6g", "24g": "bhrecomm24g"}
@@ -256,7 +258,8 @@ def uplink_band_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("runs"),
         F.sum("bhrecomm").alias("uplinks"),
         *[F.sum(col).alias(f"uplinks_{b}") for b, col in bands.items()],
+        (F.sum("bhrecomm") - sum(F.sum(col) for col in bands.values())).alias("uplinks_other"),
     )
     return out.withColumns(
-        {f"share_{b}": F.try_divide(F.col(f"uplinks_{b}"), F.col("uplinks")) for b in bands}
+        {f"share_{b}": F.try_divide(F.col(f"uplinks_{b}"), F.col("uplinks")) for b in [*bands, "other"]}
     )

@@ -4,27 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from meshkpi.functions.slots import base_name, slot_parts_from_path
 from meshkpi.schema import SLOT_COLUMNS
+from meshkpi.sources.responses import is_json_object, parse_lines, to_staging
+from meshkpi.sources.staging import append_staging
 from meshkpi.sources.storage import read_table, work_path
 
-# Strict JSON: Spark's reader also accepts single quotes and NaN by default.
-STRICT_JSON = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "allowUnquotedFieldNames": "false",
-    "allowNumericLeadingZeros": "false",
-    "allowBackslashEscapingAnyCharacter": "false",
-    "allowUnquotedControlChars": "false",
-    "allowComments": "false",
-}
-_PROBE = T.StructType([T.StructField("_corrupt", T.StringType())])
-
-
 def slot_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each raw line with the slot strings of its folder path."""
     rf = read_table(spark, tables_dir, "response_files")
@@ -38,32 +24,23 @@ def source_filename(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rf.select("path", "line_no", base_name(F.col("path")).alias("filename"))
 
 
-def json_object_check(line) -> "F.Column":
-    """True when the text is exactly one complete, valid JSON object (white space around allowed)."""
-    text = F.trim(line, F.lit(" \t\r\n"))
-    parsed = F.from_json(text, _PROBE, STRICT_JSON)
-    return (
-        text.startswith("{")
-        & text.endswith("}")
-        & parsed.isNotNull()
-        & parsed.getField("_corrupt").isNull()
-    )
-
-
 def quarantine_split(lines: DataFrame, column: str = "line") -> tuple[DataFrame, DataFrame]:
     """(valid, quarantined) lines of a table of raw lines."""
-    ok = F.coalesce(json_object_check(F.col(column)), F.lit(False))
+    ok = is_json_object(F.col(column))
     marked = lines.withColumn("_valid", ok)
     return marked.where("_valid").drop("_valid"), marked.where(~F.col("_valid")).drop("_valid")
 
 
-def malformed_quarantine(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Set aside every raw line that is not one complete JSON object.
+def malformed_quarantine(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None, staging_path: str | None = None) -> DataFrame:
+    """Stage the raw lines that are one complete JSON object; set all others aside.
 
-    Quarantined lines are written to ``quarantine_path`` and read back; the
-    valid lines are what staging ingests.
+    Valid lines are parsed and appended to staging_path.  The others are written to
+    quarantine_path and returned from there.
     """
     path = quarantine_path or work_path(spark, "quarantine")
-    _, bad = quarantine_split(read_table(spark, tables_dir, "response_files"))
+    good, bad = quarantine_split(read_table(spark, tables_dir, "response_files"))
+    slots = slot_parts_from_path(F.col("path"))
+    staged = parse_lines(good.withColumns({**slots, "filename": base_name(F.col("path"))}))
+    append_staging(to_staging(staged), staging_path or work_path(spark, "staged_lines"))
     bad.select("path", "line_no", "line").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

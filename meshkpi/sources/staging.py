@@ -23,12 +23,10 @@ from meshkpi.schema import (
 )
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType, merge: bool = False) -> DataFrame:
-    reader = spark.read.schema(schema)
-    if merge:
-        reader = reader.option("mergeSchema", "true")
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a Parquet folder under a schema; a missing folder is an empty table."""
     try:
-        return reader.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], schema)
@@ -38,20 +36,40 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType, merge:
 def append_staging(staging: DataFrame, path: str) -> None:
     """Append staging rows, partitioned by slot; existing files are never rewritten.
 
-    New top-level or nested fields are accepted: readers take the wider
-    schema and older rows read NULL there.
+    All columns are kept, new top-level and nested fields included; older rows read
+    NULL there.
     """
-    staging.select(*STAGING_COLUMNS).write.mode("append").partitionBy(*SLOT_COLUMNS).parquet(path)
+    staging.write.mode("append").partitionBy(*SLOT_COLUMNS).parquet(path)
+
+
+def widened(known: T.DataType, found: T.DataType) -> T.DataType:
+    """The known type with the fields that only found has, at any depth."""
+    if isinstance(known, T.StructType) and isinstance(found, T.StructType):
+        more = {f.name: f.dataType for f in found}
+        fields = [T.StructField(f.name, widened(f.dataType, more.pop(f.name, f.dataType))) for f in known]
+        return T.StructType(fields + [f for f in found if f.name in more])
+    if isinstance(known, T.ArrayType) and isinstance(found, T.ArrayType):
+        return T.ArrayType(widened(known.elementType, found.elementType))
+    return known
 
 
 def read_staging(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a staging folder; a missing folder reads as an empty table.
 
-    With the default schema every file is read under the full staging schema,
-    so rows written before a field existed show NULL for it.
+    Without a schema the files' own schemas are merged: the staging columns come
+    first, then any that were added since.  Rows written before a field existed show
+    NULL for it.
     """
-    df = _read_or_empty(spark, path, schema or STAGING_READ_SCHEMA)
-    return df.select(*STAGING_COLUMNS) if schema is None else df
+    if schema is not None:
+        return read_or_empty(spark, path, schema)
+    try:
+        found = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        found = STAGING_READ_SCHEMA
+    df = read_or_empty(spark, path, widened(STAGING_READ_SCHEMA, found))
+    return df.select(*STAGING_COLUMNS, *[c for c in df.columns if c not in STAGING_COLUMNS])
 
 
 def write_summary(summary: DataFrame, path: str) -> None:
@@ -73,9 +91,4 @@ def write_summary(summary: DataFrame, path: str) -> None:
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
     """Read a summary folder; a missing folder reads as an empty table."""
-    return _read_or_empty(spark, path, SUMMARY_SCHEMA).select(*SUMMARY_COLUMNS)
-
-
-def summary_hours_filter(summary: DataFrame, hours: list[str]) -> DataFrame:
-    """Summary rows of the given arrival hours (a partition filter)."""
-    return summary.where(F.col("arrival_hour").isin(list(hours)))
+    return read_or_empty(spark, path, SUMMARY_SCHEMA).select(*SUMMARY_COLUMNS)

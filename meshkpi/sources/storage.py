@@ -3,8 +3,8 @@
 Jobs that materialise intermediate tables write them under the folder that
 the cluster names in ``spark.checkpoint.dir``: a shared location that every
 executor can reach and that survives the loss of an executor.  When the
-session has no such folder, the SQL warehouse folder is used and registered
-as checkpoint folder, so DataFrame.checkpoint() works as well.
+session has no such folder, a local session uses the SQL warehouse folder; on a
+cluster, where that may be one machine's own disk, a folder has to be set.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_checkpoints"
     if not sc.getCheckpointDir():

@@ -17,24 +17,27 @@ from pyspark.sql import types as T
 from meshkpi.functions.slots import arrival_hour, relative_slot_path, slot_parts_from_path, slot_start
 from meshkpi.operators import slots as SL
 from meshkpi.operators.summary import run_summary
-from meshkpi.schema import RESPONSE_SCHEMA, SLOT_COLUMNS, STAGING_COLUMNS, STAGING_READ_SCHEMA
-from meshkpi.sources.responses import JSON_OPTIONS
-from meshkpi.sources.staging import read_summary, write_summary
+from meshkpi.schema import SLOT_COLUMNS, STAGING_COLUMNS, STAGING_READ_SCHEMA
+from meshkpi.sources.responses import LINE_SCHEMA, lines_to_responses, payload
+from meshkpi.sources.staging import read_or_empty, read_summary, write_summary
+
+#: Files count however old their time stamp is; by default a stream skips old ones.
+ANY_AGE = "36500d"
 
 RUN_STATUS = T.StructType([T.StructField("id", T.StringType()), T.StructField("status", T.StringType())])
 
 
 def response_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Raw responses under ``root`` as a stream, with slot strings and file name."""
-    reader = spark.readStream.schema(RESPONSE_SCHEMA).options(**JSON_OPTIONS)
+    reader = spark.readStream.schema(LINE_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.json(root).select("*", F.col("_metadata.file_name").alias("filename"))
+    return lines_to_responses(reader.text(root))
 
 
 def line_stream(spark: SparkSession, root: str) -> DataFrame:
     """Every line of the files under ``root`` as a stream, with the file's path and time."""
-    lines = spark.readStream.option("recursiveFileLookup", "true").text(root)
+    lines = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE).text(root)
     return lines.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_path"),
@@ -70,7 +73,7 @@ def read_stream_staging(spark: SparkSession, staging_path: str) -> DataFrame:
 def slot_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Running counts per slot: lines, lines with a run id, failed runs."""
     lines = line_stream(spark, root)
-    parsed = F.from_json(F.col("line"), RUN_STATUS, JSON_OPTIONS)
+    parsed = payload(F.col("line"), RUN_STATUS)
     parts = slot_parts_from_path(F.col("file_path"))
     return (
         lines.select(*[parts[c].alias(c) for c in SLOT_COLUMNS], parsed.alias("r"))
@@ -123,11 +126,9 @@ def stream_late_files(spark: SparkSession, root: str, out_path: str, checkpoint:
 
 
 def read_late_files(spark: SparkSession, out_path: str) -> DataFrame:
-    try:
-        return spark.read.parquet(out_path).select("path", "slot_end", "landed_at", "delay_minutes")
-    except Exception:
-        schema = "path string, slot_end timestamp_ntz, landed_at timestamp_ntz, delay_minutes bigint"
-        return spark.createDataFrame([], schema)
+    """All alerts so far; none if nothing was published yet."""
+    schema = T.StructType.fromDDL("path string, slot_end timestamp_ntz, landed_at timestamp_ntz, delay_minutes bigint")
+    return read_or_empty(spark, out_path, schema).select(*schema.names)
 
 
 def stream_run_summary(

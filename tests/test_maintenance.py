@@ -100,3 +100,25 @@ def test_stream_ingest_resumes_and_takes_late_files(spark):
     ST.stream_slot_counts(spark, root, counts_out, counts_cp)
     counts = {(r.hour, r.minute): (r.lines, r.parsed_runs, r.failed_runs) for r in spark.read.parquet(counts_out).collect()}
     assert counts == {("10", "00"): (2, 1, 0), ("09", "45"): (1, 1, 1)}
+
+
+def test_refresh_applies_outcomes_without_new_hours(spark):
+    stage = staging(spark, _hour_rows("10", "a"))
+    summary, selections, done = (TB.unique_table_name(p) for p in ("summary", "selections", "done"))
+    TB.create_summary_table(spark, summary)
+    CT.create_table(spark, selections, SELECTION_SCHEMA, [])
+    CT.create_table(spark, done, T.StructType([T.StructField("arrival_hour", T.StringType()), T.StructField("done_at", T.TimestampType())]), [])
+    schema = "change_id bigint, dt string, optimizationid string, source_type string, topology_change_status string"
+    none = spark.createDataFrame([], schema)
+    dims = ["status"]
+
+    def refresh(outcomes):
+        outcomes = outcomes.withColumn("dt", F.col("dt").cast("date"))
+        return TB.kpi_refresh(spark, stage, outcomes, summary, selections, done, as_of="2024-01-06", dimensions=dims)
+
+    assert refresh(none) == ["2024-01-05 10"]
+    both = [(1, "2024-01-05", "a-00", "MESH", "failed"), (2, "2024-01-05", "a-00", "MESH", "succeeded"), (3, "2024-01-05", "a-15", "MESH", "timeout")]
+    assert refresh(spark.createDataFrame(both, schema)) == []
+    flags = {r.optimizationid: (r.topology_change_succeeded, r.topology_change_failed) for r in spark.table(summary).collect()}
+    assert flags["a-00"] == (1, 0) and flags["a-15"] == (0, 1)
+    assert flags["a-30"] == flags["a-45"] and flags["a-30"] != (1, 0)
