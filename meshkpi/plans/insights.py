@@ -149,6 +149,33 @@ def reoptimisation_bursts(spark: SparkSession, tables_dir: str, gap_minutes: int
     return bursts.where(F.col("runs") >= min_runs).select("locationId", "burst_start", "burst_end", "runs")
 
 
+def channel_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per home network, how often consecutive proposals move a radio to another channel.
+
+    A radio is a node's band.  It has one proposal per instant, the least channel if
+    deliveries differ, so repeated deliveries add nothing.  Runs that leave the radio
+    out do not interrupt the sequence.  Ordering is per radio, which splits even the
+    busiest home network.
+    """
+    df = _staging(spark, tables_dir).where(F.col("locationId").isNotNull())
+    nodes = df.select("locationId", utc_instant(F.col("createdAt")).alias("ts"), F.explode("optimizedTopology").alias("n")).where(F.col("ts").isNotNull())
+    radios = nodes.select("locationId", "ts", F.col("n.id").alias("node"), F.explode("n.wifiConfig").alias("r"))
+    proposals = (
+        radios.select("locationId", "node", F.col("r.freqBand").alias("band"), "ts", F.col("r.channel").alias("channel"))
+        .dropna()
+        .groupBy("locationId", "node", "band", "ts")
+        .agg(F.min("channel").alias("channel"))
+    )
+    previous = F.lag("channel").over(Window.partitionBy("locationId", "node", "band").orderBy("ts"))
+    compared = proposals.withColumn("previous", previous)
+    totals = compared.groupBy("locationId").agg(
+        F.count_if(F.col("previous").isNull()).alias("radios"),
+        F.count("previous").alias("comparisons"),
+        F.count_if(F.col("previous") != F.col("channel")).alias("changes"),
+    )
+    return totals.withColumn("churn_rate", F.try_divide("changes", "comparisons"))
+
+
 def runtime_outliers(spark: SparkSession, tables_dir: str, sigmas: float = 3.0, min_rows: int = 10) -> DataFrame:
     """Runs whose end-to-end runtime exceeds mean + ``sigmas`` deviations of their solver version."""
     # The summary is read twice (statistics, then the rows); materialise the

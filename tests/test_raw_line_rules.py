@@ -7,7 +7,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from builders import response, staging
+from builders import opt_node, opt_radio, response, staging
 from meshkpi.functions.runs import decimal_number
 from meshkpi.operators.topology import radio_pairs
 from meshkpi.plans import insights
@@ -89,3 +89,17 @@ def test_approximate_locations_stay_close(spark, medium_dir):
 def test_band_shares_add_up(spark, medium_dir):
     rows = insights.uplink_band_mix(spark, medium_dir).where("uplinks > 0").collect()
     assert rows and all(abs(sum(r[c] for c in r.asDict() if c.startswith("share_")) - 1) < 1e-9 for r in rows)
+
+
+def test_channel_churn_compares_each_radio_with_its_last_proposal(spark, tmp_path):
+    def run(minute, channels, location="home"):
+        nodes = [opt_node(n, [opt_radio("5G", c, "80", "", [])]) for n, c in channels.items()]
+        return response(f"r{minute}", f"2024-01-05T10:{minute}:00Z", proposal=nodes), location
+
+    runs = [run("00", {"a": "36", "b": "1"}), run("05", {"b": "1"}), run("10", {"a": "40", "b": None}), run("10", {"a": "44"}), run("15", {"a": "40"}), run("20", {"c": "1"}, "other")]
+    rows = staging(spark, [r for r, _ in runs]).join(
+        spark.createDataFrame([("r20", "other")], "id string, place string"), "id", "left"
+    ).withColumn("locationId", F.coalesce("place", F.lit("home"))).drop("place")
+    rows.write.parquet(str(tmp_path / "solver_responses.parquet"))
+    got = {tuple(r) for r in insights.channel_churn(spark, str(tmp_path)).collect()}
+    assert got == {("home", 2, 3, 1, 1 / 3), ("other", 1, 0, 0, None)}
