@@ -28,7 +28,7 @@ TAILS_TOGETHER = 256
 _PIECE = [
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()),
     ("sequence_id", pa.int64()), ("offset", pa.int64()), ("source", pa.string()), ("ids", pa.binary()), ("credit", pa.float64()), ("tail", pa.int64()),
-]
+]
 _PIECE_SQL = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, source string, ids binary, credit double, tail long"
 
 
