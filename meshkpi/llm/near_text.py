@@ -25,7 +25,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -149,21 +148,22 @@ def _tile_pairs(most_bits: int, similarity: float):
     """
     unshared = (1 - similarity) / (1 + similarity)
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        own, other = (
-            {c: np.stack(side[c].to_numpy()).view(np.uint64) if c in ("sketch", "parity") else side[c].to_numpy() for c in side.columns} if len(side) else None
-            for side in (rows[rows["side"] != 1], rows[rows["side"] != 0])
-        )
+    def run(rows: pa.Table) -> pa.Table:
+        # Most buckets are small, so what is done once a bucket has to be cheap.
+        columns = {c: rows[c].combine_chunks() for c in ("side", "id", "component", "n_shingles", "sketch", "parity")}
+        side, ids, component, size = (columns[c].to_numpy(zero_copy_only=False) for c in ("side", "id", "component", "n_shingles"))
+        sketch, parity = (columns[c].flatten().to_numpy().view(np.uint64).reshape(len(ids), -1) for c in ("sketch", "parity"))
+        others = np.flatnonzero(side != 0)
         left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for k in range(len(own["id"]) if own and other else 0):
-            near = np.flatnonzero(other["component"] != own["component"][k])
-            near = near[np.bitwise_count(own["sketch"][k] ^ other["sketch"][near]).sum(axis=1) <= most_bits]
-            apart = np.bitwise_count(own["parity"][k] ^ other["parity"][near]).sum(axis=1)
-            near = near[apart <= unshared * (own["n_shingles"][k] + other["n_shingles"][near]) + 1e-6]
-            left.append(np.full(len(near), own["id"][k]))
-            right.append(other["id"][near])
+        for k in np.flatnonzero(side != 1):
+            near = others[component[others] != component[k]]
+            near = near[np.bitwise_count(sketch[k] ^ sketch[near]).sum(axis=1) <= most_bits]
+            apart = np.bitwise_count(parity[k] ^ parity[near]).sum(axis=1)
+            near = near[apart <= unshared * (size[k] + size[near]) + 1e-6]
+            left.append(np.full(len(near), ids[k]))
+            right.append(ids[near])
         a, b = np.concatenate(left), np.concatenate(right)
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
     return run
 
@@ -259,7 +259,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_pct: int
             .select("bucket", "id", "component", "sketch", "parity", "n_shingles", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"),
                     F.when(F.col("own") == F.col("with"), 2).when(F.col("own") < F.col("with"), 0).otherwise(1).alias("side"))
         )
-        pairs = tiles.groupBy("bucket", "i", "j").applyInPandas(_tile_pairs(most_bits, similarity_pct / 100), "a long, b long").distinct()
+        pairs = tiles.groupBy("bucket", "i", "j").applyInArrow(_tile_pairs(most_bits, similarity_pct / 100), "a long, b long").distinct()
         links = stored(links.union(confirmed(pairs)).distinct(), "text-links")
         components = connected_components(links)
 
