@@ -45,7 +45,7 @@ def line_stream(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _run(writer, available_now: bool):
+def run_query(writer, available_now: bool):
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         query.awaitTermination()
@@ -62,7 +62,7 @@ def stream_ingest(spark: SparkSession, root: str, staging_path: str, checkpoint:
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return _run(writer, available_now)
+    return run_query(writer, available_now)
 
 
 def read_stream_staging(spark: SparkSession, staging_path: str) -> DataFrame:
@@ -95,7 +95,7 @@ def stream_slot_counts(spark: SparkSession, root: str, out_path: str, checkpoint
     writer = slot_counts_stream(spark, root).writeStream.outputMode("complete").foreachBatch(publish).option(
         "checkpointLocation", checkpoint
     )
-    return _run(writer, available_now)
+    return run_query(writer, available_now)
 
 
 def late_files(lines: DataFrame, max_delay_minutes: int = 60) -> DataFrame:
@@ -122,7 +122,7 @@ def stream_late_files(spark: SparkSession, root: str, out_path: str, checkpoint:
         late_files(batch, max_delay_minutes).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id:012d}")
 
     writer = line_stream(spark, root).writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    return run_query(writer, available_now)
 
 
 def read_late_files(spark: SparkSession, out_path: str) -> DataFrame:
@@ -152,7 +152,7 @@ def stream_run_summary(
         write_summary(run_summary(SL.hours_filter(staged.select(*STAGING_COLUMNS), hours)), summary_path)
 
     writer = response_stream(spark, root).writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    return run_query(writer, available_now)
 
 
 def read_stream_summary(spark: SparkSession, summary_path: str) -> DataFrame:
