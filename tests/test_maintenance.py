@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from meshkpi.operators import selections as SE
 from meshkpi.operators.summary import run_summary
 from meshkpi.plans import tables as TB
+from meshkpi.plans.schedule import KpiTables, scheduled_load
 from meshkpi.schema import SELECTION_SCHEMA, SLOT_COLUMNS, STAGING_READ_SCHEMA
 from meshkpi.sources import catalog as CT
 from meshkpi.streaming import responses as ST
@@ -122,3 +123,31 @@ def test_refresh_applies_outcomes_without_new_hours(spark):
     flags = {r.optimizationid: (r.topology_change_succeeded, r.topology_change_failed) for r in spark.table(summary).collect()}
     assert flags["a-00"] == (1, 0) and flags["a-15"] == (0, 1)
     assert flags["a-30"] == flags["a-45"] and flags["a-30"] != (1, 0)
+
+
+def test_scheduled_load_runs_every_step_and_repeats_without_change(spark):
+    names = KpiTables(*(TB.unique_table_name(p) for p in KpiTables._fields))
+    text = T.StringType()
+    CT.create_table(spark, names.staging, STAGING_READ_SCHEMA, SLOT_COLUMNS)
+    TB.create_summary_table(spark, names.summary)
+    CT.create_table(spark, names.selections, SELECTION_SCHEMA, [])
+    CT.create_table(spark, names.done_hours, T.StructType([T.StructField("arrival_hour", text), T.StructField("done_at", T.TimestampType())]), [])
+    CT.create_table(spark, names.filters, T.StructType([T.StructField("dimension", text), T.StructField("value", text)]), [])
+    old = staging(spark, [dict(worked_example(), year="2023")])
+    CT.append_rows(old.select(*[f.name for f in STAGING_READ_SCHEMA.fields]), names.staging)
+    root = tempfile.mkdtemp(prefix="landing-")
+    for row in _hour_rows("10", "a"):
+        _write_file(root, f"year=2024/month=01/day=05/hour=10/minute={row['minute']}/a.json", [json.dumps(row)])
+    outcomes = spark.createDataFrame([("2024-01-05", "a-15", "MESH", "succeeded")], "dt string, optimizationid string, source_type string, topology_change_status string")
+    outcomes = outcomes.withColumn("dt", F.col("dt").cast("date"))
+
+    def load():
+        hours = scheduled_load(spark, root, outcomes, names, "2024-01-06", start="2024-01-05", retention_days=7, dimensions=["status"])
+        return hours, [sorted(map(str, spark.table(n).collect())) for n in names]
+
+    hours, state = load()
+    assert hours == ["2024-01-05 10"]
+    assert {r.year for r in spark.table(names.staging).collect()} == {"2024"}
+    assert {r.optimizationid: r.topology_change_succeeded for r in spark.table(names.summary).collect()} == {"a-00": 0, "a-15": 1, "a-30": 0, "a-45": 0}
+    assert {r.value for r in spark.table(names.filters).where("dimension = 'status'").collect()} == {"succeeded", "All"}
+    assert load() == ([], state)
