@@ -159,8 +159,9 @@ def delete_shared_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
     )
     found = stored(found, "shared-blocks")
     kept = F.filter(F.split("text", "\n"), lambda _, n: ~F.exists("deleted_blocks", lambda b: n.between(b["first"], b["last"])))
+    # Hashing the blocks spares the join from sorting, and spilling, whole texts.
     names = [F.when(F.col("deleted_blocks").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
     deleted = F.coalesce(F.aggregate("deleted_blocks", F.lit(0).cast("long"), lambda n, b: n + b["words"]), F.lit(0))
-    return docs.join(found, (docs["doc_id"] == found["_doc"]) & (version == found["_version"]), "left").select(
+    return docs.join(found.hint("shuffle_hash"), (docs["doc_id"] == found["_doc"]) & (version == found["_version"]), "left").select(
         *names, "deleted_blocks", deleted.cast("long").alias("deleted_words")
     )
