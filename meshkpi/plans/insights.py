@@ -16,6 +16,7 @@ from meshkpi.functions.slots import arrival_hour, slot_text
 from meshkpi.operators import graph as G
 from meshkpi.operators import topology as TP
 from meshkpi.operators.summary import run_summary
+from meshkpi.sources.staging import read_summary
 from meshkpi.sources.storage import read_table
 
 STAGING = "solver_responses"
@@ -25,13 +26,14 @@ def _staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, STAGING)
 
 
-def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_summary(_staging(spark, tables_dir))
+def _summary(spark: SparkSession, tables_dir: str, summary_path: str | None = None) -> DataFrame:
+    """The stored run summary if a folder is given, else one built from staging."""
+    return read_summary(spark, summary_path) if summary_path else run_summary(_staging(spark, tables_dir))
 
 
-def hourly_band_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_band_kpis(spark: SparkSession, tables_dir: str, summary_path: str | None = None) -> DataFrame:
     """Runs, channel-changing runs per band, dormant radios and violations per event hour."""
-    s = _summary(spark, tables_dir)
+    s = _summary(spark, tables_dir, summary_path)
     changed = {
         "changed_runs": "channelchangeall", "changed_5g_runs": "channelchange5g", "changed_5gl_runs": "channelchange5gl",
         "changed_5gu_runs": "channelchange5gu", "changed_6g_runs": "channelchange6g", "changed_24g_runs": "channelchange24g",
@@ -45,9 +47,9 @@ def hourly_band_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def partner_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def partner_daily_kpis(spark: SparkSession, tables_dir: str, summary_path: str | None = None) -> DataFrame:
     """Daily KPI roll-up per partner."""
-    s = _summary(spark, tables_dir).withColumn("day", F.substring("timewindow", 1, 10))
+    s = _summary(spark, tables_dir, summary_path).withColumn("day", F.substring("timewindow", 1, 10))
     return s.groupBy("partnerid", "day").agg(
         F.count(F.lit(1)).alias("runs"),
         F.count_if(F.col("channelchangeall") == 1).alias("changed_runs"),
@@ -59,9 +61,9 @@ def partner_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def dfs_violation_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dfs_violation_by_region(spark: SparkSession, tables_dir: str, summary_path: str | None = None) -> DataFrame:
     """Radar-channel violations per regulatory domain and DFS mode."""
-    s = _summary(spark, tables_dir)
+    s = _summary(spark, tables_dir, summary_path)
     out = s.groupBy("Regulatory_domain", "dfsstate").agg(
         F.count(F.lit(1)).alias("runs"),
         F.count_if(F.col("dfsbadrecomm") > 0).alias("violating_runs"),
@@ -131,9 +133,10 @@ def utc_instant(created_at) -> "F.Column":
 def reoptimisation_bursts(spark: SparkSession, tables_dir: str, gap_minutes: int = 30, min_runs: int = 3) -> DataFrame:
     """Bursts of runs of one home network, each within ``gap_minutes`` of the previous.
 
-    Bursts are session windows.  Each run counts once, at its earliest
-    instant.  A gap of exactly ``gap_minutes`` continues the burst, hence the
-    extra microsecond on the session gap.
+    Each run counts once, at its earliest instant.  Bursts are session windows per
+    location and day, so a busy location is spread over tasks; those that reach
+    across midnight are joined afterwards, at most two a day.  A gap of exactly
+    ``gap_minutes`` continues the burst, hence the extra microsecond on the session gap.
     """
     df = _staging(spark, tables_dir).where(F.col("locationId").isNotNull() & F.col("id").isNotNull())
     runs = (
@@ -142,9 +145,21 @@ def reoptimisation_bursts(spark: SparkSession, tables_dir: str, gap_minutes: int
         .groupBy("locationId", "id")
         .agg(F.min("ts").alias("ts"))
     )
-    gap = f"{gap_minutes * 60 * 1_000_000 + 1} microseconds"
-    bursts = runs.groupBy("locationId", F.session_window("ts", gap).alias("w")).agg(
-        F.min("ts").alias("burst_start"), F.max("ts").alias("burst_end"), F.count(F.lit(1)).alias("runs")
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    day = F.date_trunc("day", "ts").cast("timestamp_ntz")
+    daily = runs.groupBy("locationId", day.alias("day"), F.session_window("ts", f"{gap_minutes * 60 * 1_000_000 + 1} microseconds")).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("runs")
+    )
+    at_midnight = (F.col("first") - gap <= F.col("day")) | (F.col("last") + gap >= F.col("day") + F.expr("INTERVAL 1 DAY"))
+    # A burst that midnight does not touch is complete and gets a window of its own.
+    pieces = daily.withColumn("alone", F.when(~at_midnight, F.col("first")))
+    order = Window.partitionBy("locationId", "alone").orderBy("first")
+    starts = F.coalesce(F.col("first") > F.lag("last").over(order) + gap, F.lit(True))
+    bursts = (
+        pieces.withColumn("starts", starts)
+        .withColumn("burst", F.count_if("starts").over(order))
+        .groupBy("locationId", "alone", "burst")
+        .agg(F.min("first").alias("burst_start"), F.max("last").alias("burst_end"), F.sum("runs").alias("runs"))
     )
     return bursts.where(F.col("runs") >= min_runs).select("locationId", "burst_start", "burst_end", "runs")
 
@@ -271,7 +286,7 @@ def parent_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.where(F.array_size("cycle_nodes") > 0)
 
 
-def uplink_band_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+def uplink_band_mix(spark: SparkSession, tables_dir: str, summary_path: str | None = None) -> DataFrame:
     """Per partner and day, proposed uplinks per band and each band's share.
 
     Follows how backhaul moves between bands (for instance towards 6 GHz) as
@@ -279,7 +294,7 @@ def uplink_band_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     Uplinks with any other band label (such as 24G) count as other, so shares
     add up to 1.
     """
-    s = _summary(spark, tables_dir).withColumn("day", F.substring("timewindow", 1, 10))
+    s = _summary(spark, tables_dir, summary_path).withColumn("day", F.substring("timewindow", 1, 10))
     bands = {"5g": "bhrecomm5g", "5gl": "bhrecomm5gl", "5gu": "bhrecomm5gu", "6g": "bhrecomm6g", "24g": "bhrecomm24g"}
     out = s.groupBy("partnerid", "day").agg(
         F.count(F.lit(1)).alias("runs"),

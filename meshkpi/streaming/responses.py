@@ -18,7 +18,7 @@ from meshkpi.functions.slots import arrival_hour, relative_slot_path, slot_parts
 from meshkpi.operators import slots as SL
 from meshkpi.operators.summary import run_summary
 from meshkpi.schema import SLOT_COLUMNS, STAGING_COLUMNS, STAGING_READ_SCHEMA
-from meshkpi.sources.responses import LINE_SCHEMA, lines_to_responses, payload
+from meshkpi.sources.responses import LINE_SCHEMA, day_folders, lines_to_responses, payload
 from meshkpi.sources.staging import read_or_empty, read_summary, write_summary
 
 #: Files count however old their time stamp is; by default a stream skips old ones.
@@ -138,17 +138,21 @@ def stream_run_summary(
 
     Each batch is staged under a folder named after the batch (a replay
     overwrites it), then every arrival hour the batch touches is recomputed
-    from all staged rows of that hour and replaced in the summary.
+    from all staged rows of that hour and replaced in the summary.  Of earlier
+    batches only the days of those hours are listed.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*STAGING_COLUMNS)
-        rows.write.mode("overwrite").partitionBy(*SLOT_COLUMNS).parquet(f"{staging_path}/batch={batch_id:012d}")
-        hours = sorted(r[0] for r in rows.select(arrival_hour()).distinct().collect())
+        folder = f"{staging_path}/batch={batch_id:012d}"
+        batch.select(*STAGING_COLUMNS).write.mode("overwrite").partitionBy(*SLOT_COLUMNS).parquet(folder)
+        written = spark.read.schema(STAGING_READ_SCHEMA).parquet(folder)
+        hours = sorted(r[0] for r in written.select(arrival_hour()).distinct().collect())
         if not hours:
             return
         schema = T.StructType(list(STAGING_READ_SCHEMA.fields) + [T.StructField("batch", T.StringType())])
-        staged = spark.read.schema(schema).option("basePath", staging_path).parquet(staging_path)
+        staged = spark.read.schema(schema).option("basePath", staging_path).parquet(
+            day_folders(f"{staging_path}/batch=*", [h[:10].split("-") for h in hours])
+        )
         write_summary(run_summary(SL.hours_filter(staged.select(*STAGING_COLUMNS), hours)), summary_path)
 
     writer = response_stream(spark, root).writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
