@@ -1,12 +1,14 @@
 """Delete passages that a document shares with an earlier one.
 
-Every line belongs to the first document that has it.  A later document is
-aligned only with the owners of enough of its lines, so a line that thousands of
-documents share makes one pair for each of them, not one for every two.  The
-pair is aligned with patience diff: lines that occur once on either side are the
-anchors, the longest increasing run of them is kept, and the ranges between are
-aligned the same way.  Aligned blocks leave the later document; the owner keeps
-them.
+A passage may begin and end anywhere, also inside a line, and may be wrapped
+differently: texts are compared as rows of words.  A word is deleted if it lies in a
+window of so many words that an earlier document has, wherever it stands there.
+
+Few windows need to be compared one by one.  Each has a mark, the smallest hash of the
+short word runs in it, so equal windows have equal marks and neighbours mostly share
+one.  Windows whose mark no other document has are left out.  The others are compared
+as stretches, the neighbours of one mark together; where a mark has different
+stretches, as at the ends of a passage, window by window.
 """
 
 from __future__ import annotations
@@ -17,39 +19,107 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meshkpi.llm.hashing import NOT_SPACE, blocks, pieces, utf8
+from meshkpi.llm.hashing import blocks, pieces, shingles, utf8
 from meshkpi.llm.work import stored
 
-NOT_LINE_END = np.ones(256, dtype=bool)
-NOT_LINE_END[0x0A] = False
-
-
-def _document_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, version, text -> the hash, number and word count of every line that has words."""
-    for batch in batches:
-        data, offsets = utf8(batch.column(2))
-        columns, ends = [[], [], []], [0]
-        for first, last in blocks(offsets):
-            part = offsets[first : last + 1]
-            lines, row, start, _ = pieces(data, part, NOT_LINE_END, fold=False)
-            _, _, word_start, _ = pieces(data, part)
-            words = np.diff(np.searchsorted(word_start, np.r_[start, part[-1] - part[0]]))
-            text = data[part[0] : part[-1]]
-            breaks = np.flatnonzero(text == 0x0A)
-            number = np.searchsorted(breaks, start) - np.repeat(np.searchsorted(breaks, part[:-1] - part[0]), np.diff(row))
-            real = words > 0
-            for column, values in zip(columns, (lines.view(np.int64), number, words), strict=True):
-                column.append(values[real])
-            ends.extend(ends[-1] + np.cumsum(np.add.reduceat(np.r_[real, False], row[:-1]) * (np.diff(row) > 0)))
-        columns = [np.concatenate([*c, np.zeros(0, np.int64)]).astype(np.int64) for c in columns]
-        ends = pa.array(np.array(ends, dtype=np.int32))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), *(pa.ListArray.from_arrays(ends, pa.array(c)) for c in columns)],
-            names=["doc_id", "version", "lines", "numbers", "words"],
-        )
+#: Marks are looked up by their last bits; two that agree there cost time, not accuracy.
+MARK_BITS = 28
+#: Bits in one row of Spark's bitmaps.
+BITMAP_ROW = 1 << 15
+
+_STRETCH = "doc_id long, version long, first int, windows int, mark long, hash long"
+
+
+def _lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """Smallest of every width neighbours."""
+    have = 1
+    while have < width:
+        step = min(have, width - have)
+        values = np.minimum(values[:-step], values[step:])
+        have += step
+    return values
+
+
+def _stretches(least_words: int, marks: Broadcast | None, single: bool):
+    """doc_id, version, text -> stretches of windows, or single windows, that have one of the marks."""
+    run_words = max(1, least_words // 3)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = utf8(batch.column(2))
+            for top, bottom in blocks(offsets):
+                words, begin, _, _ = pieces(data, offsets[top : bottom + 1], fold=False)
+                if len(words) < least_words:
+                    continue
+                row = np.repeat(np.arange(bottom - top), np.diff(begin))
+                at = np.flatnonzero(row[: len(words) - least_words + 1] == row[least_words - 1 :])
+                if not len(at):
+                    continue
+                row, mark = row[at], _lowest(shingles(words, run_words), least_words - run_words + 1)[at]
+                opens = np.flatnonzero(np.r_[True, (mark[1:] != mark[:-1]) | (row[1:] != row[:-1])])
+                size = np.diff(np.r_[opens, len(at)])
+                hashes = shingles(words, least_words)[at]
+                if not single:
+                    hashes = np.add.reduceat(hashes, opens)
+                if marks is not None:
+                    bit = mark[opens] & np.uint64((1 << MARK_BITS) - 1)
+                    known = (marks.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                    hashes = hashes[np.repeat(known, size) if single else known]
+                    opens, size = opens[known], size[known]
+                if single:
+                    opens = np.repeat(opens - np.r_[0, np.cumsum(size)[:-1]], size) + np.arange(size.sum())
+                    size = np.ones(len(opens), np.int64)
+                place = pa.array(top + row[opens])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).take(place), batch.column(1).take(place), pa.array((at[opens] - begin[row[opens]]).astype(np.int32)),
+                        pa.array(size.astype(np.int32)), pa.array(mark[opens].view(np.int64)), pa.array(hashes.view(np.int64)),
+                    ],
+                    names=["doc_id", "version", "first", "windows", "mark", "hash"],
+                )
+
+    return run
+
+
+def _bitmap(marks: DataFrame) -> Broadcast:
+    """The last bits of all marks, for every task."""
+    bit = F.col("mark").bitwiseAND(F.lit((1 << MARK_BITS) - 1)) + 1  # Spark counts from 1
+    rows = marks.groupBy(F.bitmap_bucket_number(bit).alias("row")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    bits = np.zeros((1 << MARK_BITS) // 8, dtype=np.uint8)
+    for row, own in rows.toLocalIterator():
+        start = (row - 1) * BITMAP_ROW // 8
+        bits[start : start + len(own)] = np.frombuffer(own, np.uint8)
+    return marks.sparkSession.sparkContext.broadcast(bits)
+
+
+def _with_earlier_copy(stretches: DataFrame) -> DataFrame:
+    """Stretches that a document with a smaller doc_id has too."""
+    owners = stretches.groupBy("hash").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last").select("hash", "owner")
+    return stretches.join(owners, "hash").where("owner < doc_id").select("doc_id", "version", "first", "windows")
+
+
+def _cut(text: bytes, stretches: list[dict], least_words: int) -> tuple[str, list[dict]]:
+    """A text without the words of the stretches, and the deleted blocks."""
+    _, _, start, end = pieces(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    change = np.zeros(len(start) + 2, np.int64)
+    first, windows = (np.array([s[name] for s in stretches]) for name in ("first", "windows"))
+    np.add.at(change, first + 1, 1)
+    np.add.at(change, first + windows + least_words, -1)
+    edges = np.flatnonzero(np.diff(np.cumsum(change) > 0))
+    out, at, deleted = [], 0, []
+    for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
+        before, after = int(end[a - 1]) if a else 0, int(start[b]) if b < len(start) else len(text)
+        left, right = text[before : start[a]], text[end[b - 1] : after]
+        # One of the two gaps stays between the words around: a line break, if there is one.
+        gap = b"" if not a else right if b == len(start) or (b"\n" in right and b"\n" not in left) else left
+        out += [text[at:before], gap]
+        at = after
+        deleted.append({"first": a, "last": b - 1, "words": b - a})
+    return b"".join([*out, text[at:]]).decode(), deleted
 
 
 def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -96,36 +166,15 @@ def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def _shared_blocks(least_words: int):
-    """A pair's line lists -> blocks of the later document that the earlier one has."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out: list[tuple[int, int, int, int, int]] = []
-            for doc_id, version, lines, numbers, words, owner in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                first, before, total = None, (-2, -2), 0
-                for k, j in [*patience_matches(lines, owner), (-9, -9)]:
-                    if (k, j) != (before[0] + 1, before[1] + 1):
-                        if first is not None and total >= least_words:
-                            out.append((doc_id, version, numbers[first], numbers[before[0]], total))
-                        first, total = k, 0
-                    if k >= 0:
-                        total += words[k]
-                    before = (k, j)
-            columns = list(zip(*out, strict=True)) or [[]] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "version", "first", "last", "words"])
-
-    return run
-
-
 def delete_shared_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
     """Take passages of least_words words or more out of all documents but the first.
 
     docs needs doc_id (its order says which document is earlier) and text; other
     columns pass through, except that text is replaced and deleted_blocks and
-    deleted_words are added (or replaced).  A passage is a run of whole lines;
-    blank lines do not interrupt it.  deleted_blocks lists the first and last line
-    number (from 0) and the words of each deleted passage, null if there is none.
+    deleted_words are added (or replaced).  Words are separated by white space, and
+    upper and lower case differ.  deleted_blocks lists the first and last word number
+    (from 0) and the words of each deleted passage, null if there is none.  docs is
+    read several times.
 
     A text that is nothing but shared passages becomes empty.  Null and blank
     texts, and rows without a doc_id, stay as they are.  Equal rows are treated
@@ -134,34 +183,31 @@ def delete_shared_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
     """
     docs = docs.drop("deleted_blocks", "deleted_words")
     version = F.coalesce(F.xxhash64("text"), F.lit(0))
-    lists = stored(
-        docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
-        .select(F.col("doc_id").cast("long").alias("doc_id"), version.alias("version"), "text")
-        .mapInArrow(_document_lines, "doc_id long, version long, lines array<long>, numbers array<long>, words array<long>"),
-        "document-lines",
-    )
-    lines = lists.select("doc_id", "version", F.explode(F.arrays_zip("lines", "words")).alias("l")).select(
-        "doc_id", "version", F.col("l.lines").alias("line"), F.col("l.words").alias("words")
-    )
-    owners = lines.groupBy("line").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last").select("line", "owner")
-    pairs = (
-        lines.join(owners, "line").where("owner < doc_id")
-        .groupBy("doc_id", "version", "owner").agg(F.sum("words").alias("words")).where(F.col("words") >= least_words)
-    )
-    own = lists.dropDuplicates(["doc_id", "version"])
-    first = lists.select(F.col("doc_id").alias("owner"), F.col("lines").alias("owner_lines")).distinct()
+    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), version.alias("version"), "text")
+
+    def stretches(marks: Broadcast | None = None, single: bool = False) -> DataFrame:
+        return texts.mapInArrow(_stretches(least_words, marks, single), _STRETCH)
+
+    shared = stretches().groupBy("mark").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
+    whole = stored(stretches(_bitmap(shared)), "shared-stretches")
+    differing = whole.groupBy("mark").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a < b")
+    single = stored(stretches(_bitmap(differing), single=True), "shared-windows")
     found = (
-        pairs.select("doc_id", "version", "owner").join(own, ["doc_id", "version"]).join(first, "owner")
-        .select("doc_id", "version", "lines", "numbers", "words", "owner_lines")
-        .mapInArrow(_shared_blocks(least_words), "doc_id long, version long, first long, last long, words long")
-        .distinct().groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"))
-        .agg(F.array_sort(F.collect_list(F.struct("first", "last", "words"))).alias("deleted_blocks"))
-    )
-    found = stored(found, "shared-blocks")
-    kept = F.filter(F.split("text", "\n"), lambda _, n: ~F.exists("deleted_blocks", lambda b: n.between(b["first"], b["last"])))
-    # Hashing the blocks spares the join from sorting, and spilling, whole texts.
-    names = [F.when(F.col("deleted_blocks").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
-    deleted = F.coalesce(F.aggregate("deleted_blocks", F.lit(0).cast("long"), lambda n, b: n + b["words"]), F.lit(0))
-    return docs.join(found.hint("shuffle_hash"), (docs["doc_id"] == found["_doc"]) & (version == found["_version"]), "left").select(
-        *names, "deleted_blocks", deleted.cast("long").alias("deleted_words")
+        _with_earlier_copy(whole).union(_with_earlier_copy(single))
+        .groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"))
+        .agg(F.collect_set(F.struct("first", "windows")).alias("_stretches"))
     )
+
+    @F.arrow_udf("text string, blocks array<struct<first: long, last: long, words: long>>")
+    def cut(text: pa.Array, found: pa.Array) -> pa.Array:
+        rows = [_cut(t.as_py().encode(), f.as_py(), least_words) if f.is_valid else (None, None) for t, f in zip(text, found, strict=True)]
+        block = pa.struct([("first", pa.int64()), ("last", pa.int64()), ("words", pa.int64())])
+        return pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.list_(block))], names=["text", "blocks"])
+
+    # Hashing the stretches spares the join from sorting, and spilling, whole texts.
+    joined = docs.join(stored(found, "shared-passages").hint("shuffle_hash"), (docs["doc_id"] == F.col("_doc")) & (version == F.col("_version")), "left")
+    # Texts that stay whole are not sent to Python.
+    joined = joined.withColumn("_cut", cut(F.when(F.col("_stretches").isNotNull(), F.col("text")), "_stretches"))
+    names = [F.coalesce("_cut.text", "text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
+    deleted = F.coalesce(F.aggregate("_cut.blocks", F.lit(0).cast("long"), lambda n, b: n + b["words"]), F.lit(0))
+    return joined.select(*names, F.col("_cut.blocks").alias("deleted_blocks"), deleted.cast("long").alias("deleted_words"))

@@ -101,6 +101,19 @@ def test_shared_passages_leave_later_documents(spark):
     assert delete_shared_passages(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_repeated_and_reordered_passages_leave(spark):
+    rng = random.Random(8)
+    p, q = ("\n".join(_text(rng, 12) for _ in range(5)) for _ in range(2))
+    own = [_text(rng, 9) for _ in range(8)]
+    rows = [
+        (1, f"{own[0]}\n{p}\n{own[1]}\n{p}\n{q}", "a", "x"),  # has p twice
+        (2, f"{own[2]}\n{p}\n{own[3]}", "a", "x"),
+        (3, f"{own[4]}\n{q}\n{own[5]}\n{p}\n{own[6]}", "a", "x"),  # the other order
+    ]
+    got = {r.doc_id: r.text for r in delete_shared_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {1: rows[0][1], 2: f"{own[2]}\n{own[3]}", 3: f"{own[4]}\n{own[5]}\n{own[6]}"}
+
+
 def test_maximal_segments_match_definition():
     assert maximal_segments([0, 1, 20], [3.0, 2.0, 4.0], 0.5) == [(0, 1, 5.0), (20, 20, 4.0)]
     assert maximal_segments([0, 3], [3.0, 2.0], 0.5) == [(0, 3, 4.0)]
