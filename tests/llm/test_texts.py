@@ -114,6 +114,16 @@ def test_repeated_and_reordered_passages_leave(spark):
     assert got == {1: rows[0][1], 2: f"{own[2]}\n{own[3]}", 3: f"{own[4]}\n{own[5]}\n{own[6]}"}
 
 
+def test_passage_leaves_though_its_lines_have_other_owners(spark):
+    rng = random.Random(11)
+    lines = [_text(rng, 12) for _ in range(5)]
+    rows = [(k + 1, f"{_text(rng, 9)}\n{line}\n{_text(rng, 9)}", "a", "x") for k, line in enumerate(lines)]
+    own = [_text(rng, 9) for _ in range(4)]
+    rows += [(d, "\n".join([own[k], *lines, own[k + 1]]), "a", "x") for d, k in ((10, 0), (20, 2))]
+    got = {r.doc_id: r.text for r in delete_shared_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {**{r[0]: r[1] for r in rows}, 20: f"{own[2]}\n{own[3]}"}
+
+
 def test_maximal_segments_match_definition():
     assert maximal_segments([0, 1, 20], [3.0, 2.0, 4.0], 0.5) == [(0, 1, 5.0), (20, 20, 4.0)]
     assert maximal_segments([0, 3], [3.0, 2.0], 0.5) == [(0, 3, 4.0)]
