@@ -124,6 +124,29 @@ def test_passage_leaves_though_its_lines_have_other_owners(spark):
     assert got == {**{r[0]: r[1] for r in rows}, 20: f"{own[2]}\n{own[3]}"}
 
 
+def test_deleted_words_are_those_of_shared_windows(spark):
+    rng = random.Random(10)
+    pool = [_text(rng, 70).split() for _ in range(12)]
+    rows = []
+    for k in range(150):  # parts of passages at any place, wrapped anywhere
+        words = []
+        for _ in range(rng.randrange(5)):
+            part, a = rng.choice(pool), rng.randrange(60)
+            words += _text(rng, rng.randrange(1, 30)).split() + part[a : a + rng.randrange(5, 70)]
+        rows.append((k, "".join(w + rng.choice("    \n") for w in words), "a", "x"))
+    rows.append((150, "w1 " * 500, "a", "x"))
+    rows.append((151, "w2 " + "w1 " * 90 + "w3", "a", "x"))
+    seen, want = set(), {}
+    for k, text, _, _ in rows:
+        words = text.split()
+        windows = [tuple(words[i : i + 20]) for i in range(len(words) - 19)]
+        gone = {i + j for i, w in enumerate(windows) if w in seen for j in range(20)}
+        want[k] = [w for i, w in enumerate(words) if i not in gone], len(gone)
+        seen.update(windows)
+    got = {r.doc_id: (r.text.split(), r.deleted_words) for r in delete_shared_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == want and sum(n > 0 for _, n in want.values()) > 50
+
+
 def test_maximal_segments_match_definition():
     assert maximal_segments([0, 1, 20], [3.0, 2.0, 4.0], 0.5) == [(0, 1, 5.0), (20, 20, 4.0)]
     assert maximal_segments([0, 3], [3.0, 2.0], 0.5) == [(0, 3, 4.0)]
