@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from meshkpi.llm.licenses import find_licenses
+from meshkpi.llm.licenses import find_licenses, known_licenses
 from meshkpi.llm.line_dedup import delete_shared_passages, patience_matches
 from meshkpi.llm.near_text import near_duplicates
 from meshkpi.llm.personal_data import disguised_spans, find_personal_data, plain_spans
@@ -205,3 +205,12 @@ def test_licenses(spark):
         (1, "MIT", "Released under the MIT license"), (2, "CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
         (5, "Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     }
+
+
+def test_similar_licenses_are_told_apart(spark):
+    texts = known_licenses()
+    rows = [(k, f"Some words before.\n{text}\nAnd after.", "s", "x") for k, (_, text) in enumerate(texts)]
+    rows.append((1000, "Licensed under CC BY 3.0.", "s", "x"))  # no template has this version
+    got = {(r.doc_id, r.license) for r in find_licenses(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {(k, name) for k, (name, _) in enumerate(texts)}
+    assert {"GPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "MPL-2.0", "BSD-2-Clause"} <= {name for _, name in got}
