@@ -4,7 +4,8 @@ A tokenizer that splits a text into words before it merges bytes gives a word th
 same ids wherever it stands.  Each distinct word is therefore encoded once and
 remembered; a text's ids are its words' ids in a row.  The shortcut applies to
 texts of common Latin characters, for which the word split is restated below;
-any other text goes to the library whole.
+any other text, and any with an added token of the vocabulary, such as an end mark,
+goes to the library whole.
 """
 
 from __future__ import annotations
@@ -33,14 +34,13 @@ _PLAIN = f"{_ENDINGS}|[{_LETTER}]+|[{_NUMBER}]|[^\\s{_LETTER}{_NUMBER}]+"
 
 
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
+    """Encodes texts to little-endian unsigned 32-bit ids; no special tokens are put around them."""
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as f:
             setup = json.load(f)
         split, shape = setup["pre_tokenizer"] or {}, setup["normalizer"]
@@ -50,6 +50,8 @@ class Encoder:
             self.words = re.compile(_SPACED)
         elif shape and [n["type"] for n in shape.get("normalizers", [])] == ["NFC", "Replace", "Lowercase"] and split.get("type") == "Sequence":
             self.words, self.lower = re.compile(_PLAIN), True
+        added = [re.escape(t["content"]) for t in setup.get("added_tokens") or []]
+        self.added = re.compile("|".join(added) or "(?!)", re.IGNORECASE if self.lower else 0)
         self.known: dict[str, bytes] = {}
 
     def _library(self, texts: list[str]) -> list[bytes]:
@@ -58,7 +60,7 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         if self.words is None:
             return self._library(texts)
-        split = [self.words.findall(t.lower() if self.lower else t) if _COMMON.fullmatch(t) else None for t in texts]
+        split = [self.words.findall(t.lower() if self.lower else t) if _COMMON.fullmatch(t) and not self.added.search(t) else None for t in texts]
         new = set().union(*filter(None, split)).difference(self.known)
         if len(self.known) + len(new) > MOST_WORDS:
             self.known.clear()

@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from meshkpi.llm.mixing import mix_sources
 from meshkpi.llm.packing import pack_documents
@@ -42,6 +43,15 @@ def test_remembered_words_give_the_library_ids(name):
     assert own.encode(texts) == own._library(texts)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_are_those_of_a_fresh_tokenizer(name):
+    fresh = Tokenizer.from_file(_vocabulary(name))
+    marks = [t.content for t in fresh.get_added_tokens_decoder().values()][:20]
+    texts = [t or "" for t in ODD_TEXTS] + [f"a {m} b{m.upper()}" for m in marks] + ["a <|endoftext|> b", "plain words, again"]
+    want = [np.array(fresh.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
+    assert encoder(_vocabulary(name)).encode(texts) == want
+
+
 def test_packing_round_trip(spark, docs):
     path = _vocabulary("word_bpe_49k.json")
     pieces = pack_documents(docs, path, end_id=2, length=256, piece=64).toPandas()
