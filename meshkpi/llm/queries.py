@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshkpi.llm import licenses, line_dedup, mixing, near_text, packing, personal_data, token_files, top_k, toxicity, vectors
+from meshkpi.llm import divergence, infilling, language_model, licenses, line_dedup, mixing, near_text, packing, personal_data, token_files, top_k, toxicity, vectors
 from meshkpi.sources.storage import read_table, work_path
 
 #: Score from which a text counts as toxic.
@@ -79,3 +79,23 @@ def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License texts and notices in all documents."""
     return licenses.find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is, learned from nine tenths of the documents."""
+    kept_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", kept_out.alias("held_out"), "text")
+    model = language_model.fit_language_model(docs.where("NOT held_out"))
+    return language_model.score_language(docs, model).select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def source_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that tell them apart."""
+    return divergence.source_divergence(read_table(spark, tables_dir, "documents"), least_documents=30, top_terms=50)
+
+
+def middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with hashes of it and of the text rebuilt from it."""
+    made = infilling.fill_in_middle(read_table(spark, tables_dir, "documents").select("doc_id", "text"), seed=7, rate_pct=100, suffix_first_pct=50)
+    restored = infilling.restored_text(F.col("output"), F.col("form"))
+    return made.select("doc_id", F.col("lines").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
