@@ -49,6 +49,8 @@ _SHARES = (1, 2, 2)
 #: Hashes of the end of a text and of the places before its first word.
 END, BEFORE = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 _TOGETHER = 1 << 11
+#: Tokens counted together; cells of evidence sent together; tasks whose cells are summed first.
+_COUNTED, _CELLS, _TASKS = 1 << 22, 1 << 12, 512
 _MIXERS = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
@@ -58,9 +60,10 @@ class LanguageModel:
 
     common are sorted hashes of the commoner words, n their counts.  placed are those
     of the words with a place of their own, place says where (class * 64 + place in
-    the class).  The lists have one item for the class and one for the place within
-    it: usual log-probabilities, rows of evidence with the weight they are
-    multiplied by, their amount, and the kind and amount that a weight belongs to.
+    the class), placed_n is the count of each place.  The lists have one item for the
+    class and one for the place within it: usual log-probabilities, typical shares,
+    rows of evidence with the weight they are multiplied by, their amount, and the
+    kind and amount that a weight belongs to.
     """
 
     counts: DataFrame | None
@@ -70,6 +73,7 @@ class LanguageModel:
     n: np.ndarray
     placed: np.ndarray
     place: np.ndarray
+    placed_n: np.ndarray
     rows: int
     rest_tokens: int = 0
     rest_types: int = 0
@@ -103,19 +107,22 @@ def _looked_up(keys: np.ndarray, values: np.ndarray, hashes: np.ndarray, other:
     return np.where(keys[at] == hashes, values[at], other)
 
 
-def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """First row, tokens, first token of each row and the end, the tokens before, those before them."""
+def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """First row, tokens, and the first token of each row and the end."""
     data, offsets = utf8(column)
     for first, last in blocks(offsets):
         words, begin, _, _ = pieces(data, offsets[first : last + 1])
-        tokens = np.insert(words, begin[1:], END)
-        begin = begin + np.arange(len(begin))
-        one, two = np.empty_like(tokens), np.empty_like(tokens)
-        one[1:], two[2:] = tokens[:-1], tokens[:-2]
-        one[begin[:-1]] = BEFORE
-        two[begin[:-1]] = BEFORE
-        two[np.minimum(begin[:-1] + 1, begin[1:] - 1)] = BEFORE
-        yield first, tokens, begin, one, two
+        yield first, np.insert(words, begin[1:], END), begin + np.arange(len(begin))
+
+
+def _before(tokens: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The token before each one, and the one before that."""
+    one, two = np.empty_like(tokens), np.empty_like(tokens)
+    one[1:], two[2:] = tokens[:-1], tokens[:-2]
+    one[begin[:-1]] = BEFORE
+    two[begin[:-1]] = BEFORE
+    two[np.minimum(begin[:-1] + 1, begin[1:] - 1)] = BEFORE
+    return one, two
 
 
 def _contexts(one: np.ndarray, two: np.ndarray, classes: np.ndarray | None, rows: int) -> list[np.ndarray]:
@@ -130,38 +137,56 @@ def _contexts(one: np.ndarray, two: np.ndarray, classes: np.ndarray | None, rows
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """text -> word, n, for each batch."""
+    """text -> word, n, for some texts at a time."""
+
+    def counted(found: list[np.ndarray]) -> pa.RecordBatch:
+        words, n = np.unique(np.concatenate(found), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n.astype(np.int64))], names=["word", "n"])
+
+    waiting: list[np.ndarray] = [np.zeros(0, np.uint64)]
     for batch in batches:
-        found = [np.unique(tokens, return_counts=True) for _, tokens, _, _, _ in _tokens(batch.column(0))]
-        if found:
-            words, n = (np.concatenate(part) for part in zip(*found, strict=True))
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n.astype(np.int64))], names=["word", "n"])
+        for _, tokens, _ in _tokens(batch.column(0)):
+            waiting.append(tokens)
+            if sum(map(len, waiting)) > _COUNTED:
+                yield counted(waiting)
+                waiting = waiting[:1]
+    yield counted(waiting)
 
 
 def _observed(sent: Broadcast):
-    """text -> how often each outcome follows each row of evidence, for both steps."""
+    """text -> how often each outcome follows each row of evidence, for both steps, some rows a piece."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
         seen, once = np.zeros((2, model.rows * WIDTH), np.int32), np.int32(1)
         for batch in batches:
-            for _, tokens, _, one, two in _tokens(batch.column(0)):
-                place = model.places(tokens)
+            for _, tokens, begin in _tokens(batch.column(0)):
+                place, (one, two) = model.places(tokens), _before(tokens, begin)
                 for row in _contexts(one, two, None, model.rows):
                     np.add.at(seen[0], row * WIDTH + place // WIDTH, once)
                 own = np.flatnonzero(place < PLACED)
                 place = place[own]
                 for row in _contexts(one[own], two[own], place // WIDTH, model.rows):
                     np.add.at(seen[1], row * WIDTH + place % WIDTH, once)
-        for step in (0, 1):
-            cells = np.flatnonzero(seen[step])
-            for k in range(0, len(cells), 1 << 16):
-                own = cells[k : k + (1 << 16)]
-                yield pa.RecordBatch.from_arrays([pa.array(own + step * model.rows * WIDTH), pa.array(seen[step][own].astype(np.int64))], names=["cell", "n"])
+        for piece, cells in enumerate(seen.reshape(-1, _CELLS)):
+            if cells.any():
+                yield _piece(piece, TaskContext.get().partitionId(), cells)
 
     return run
 
 
+def _piece(piece: int, task: int, cells: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([piece]), pa.array([task]), pa.array([cells.astype(np.int64).tobytes()], pa.binary())], names=["piece", "task", "cells"])
+
+
+def _together(key: tuple, pieces: pa.Table) -> pa.Table:
+    """Sum of some tasks' counts for the same rows of evidence."""
+    total = np.zeros(_CELLS, np.int64)
+    for cells in pieces["cells"]:
+        total += np.frombuffer(cells.as_buffer(), np.int64)
+    return pa.Table.from_batches([_piece(key[0].as_py(), key[1].as_py(), total)])
+
+
 def _log_chances(model: LanguageModel, step: int, rows: list[np.ndarray], groups: np.ndarray | None, aim: np.ndarray, learn: bool) -> np.ndarray:
     """Log-probability of each outcome aimed at, or with learn the gradient and curvature of the weights."""
     evidence, usual, ones = model.evidence[step], model.usual[step], np.ones(WIDTH, np.float32)
@@ -169,7 +194,7 @@ def _log_chances(model: LanguageModel, step: int, rows: list[np.ndarray], groups
     for k in range(0, len(aim), _TOGETHER):
         part = slice(k, k + _TOGETHER)
         hit, own_rows = aim[part], [row[part] for row in rows]
-        each = np.arange(len(hit))
+        at = np.arange(len(hit)) * WIDTH + hit
         said = [np.take(evidence, row, axis=0) for row in own_rows]
         total = said[0] + (usual if groups is None else np.take(usual, groups[part], axis=0))
         for own in said[1:]:
@@ -178,11 +203,11 @@ def _log_chances(model: LanguageModel, step: int, rows: list[np.ndarray], groups
             weights, at_hit, less = [model.weight[step][row] for row in own_rows], [], []
             usually = model.typical[step][hit]
             for row, own, weight in zip(own_rows, said, weights, strict=True):
-                at_hit.append(own[each, hit] / weight)
+                at_hit.append(own.ravel()[at] / weight)
                 held = np.exp(at_hit[-1]) * (model.amount[step][row] + PRIOR_WORDS) * usually
                 less.append(np.log(np.maximum(held - 1, PRIOR_WORDS * usually) / held))
-                total[each, hit] += weight * less[-1]
-        log_hit = total[each, hit]
+                total.ravel()[at] += weight * less[-1]
+        log_hit = total.ravel()[at]
         np.exp(total, out=total)
         whole = total @ ones
         if learn:
@@ -213,8 +238,8 @@ def _gradient(sent: Broadcast):
         model = sent.value
         total = np.zeros((2, 2, len(_SHARES) * AMOUNTS))
         for batch in batches:
-            for _, tokens, _, one, two in _tokens(batch.column(0)):
-                total += np.array(_both_steps(model, model.places(tokens), one, two, learn=True))
+            for _, tokens, begin in _tokens(batch.column(0)):
+                total += np.array(_both_steps(model, model.places(tokens), *_before(tokens, begin), learn=True))
         slope, bend = total[:, 0].ravel(), total[:, 1].ravel()
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(slope))), pa.array(slope), pa.array(bend)], names=["weight", "slope", "bend"])
 
@@ -254,20 +279,24 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     place = rank % (WIDTH - 1) * WIDTH + rank // (WIDTH - 1)
     order, first = np.argsort(hashes), np.argsort(top)
     rows = 1 << int(np.ceil(np.log2(max(tokens, 1)) / 3 + 6))
-    model = LanguageModel(counts, tokens, types, hashes[order], n[order], top[first], place[first], rows)
+    placed_n = np.zeros(PLACED + 1, np.int64)
+    placed_n[place] = n[:PLACED]
+    model = LanguageModel(counts, tokens, types, hashes[order], n[order], top[first], place[first], placed_n, rows)
     model.rest_tokens, model.rest_types = tokens - int(n[:PLACED].sum()), types - len(top)
 
-    words = np.zeros(PLACED)
-    words[place] = n[:PLACED]
-    words = words.reshape(WIDTH - 1, WIDTH)
+    words = model.placed_n[:PLACED].reshape(WIDTH - 1, WIDTH).astype(float)
     classes = np.append(words.sum(axis=1), model.rest_tokens + SMOOTHING * (model.rest_types + 1))
     model.usual = [_log(classes / classes.sum()), _log(words / np.maximum(words.sum(axis=1, keepdims=True), 1))]
     model.typical = [((p + 1e-3) / (p + 1e-3).sum()).astype(np.float32) for p in (classes, words.sum(axis=0))]
 
     send = docs.sparkSession.sparkContext.broadcast
-    seen = np.zeros(2 * rows * WIDTH, np.float32)
-    for batch in texts.mapInArrow(_observed(send(model)), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow().to_batches():
-        seen[batch.column(0).to_numpy()] = batch.column(1).to_numpy()
+    pieces_sql = "piece long, task long, cells binary"
+    found = texts.mapInArrow(_observed(send(model)), pieces_sql)
+    for tasks in (_TASKS, 1 << 40):  # in two turns, so that no group holds the counts of all tasks
+        found = found.withColumn("task", F.floor(F.col("task") / tasks)).groupBy("piece", "task").applyInArrow(_together, pieces_sql)
+    seen = np.zeros((2 * rows * WIDTH // _CELLS, _CELLS), np.float32)
+    for piece, _, cells in found.toLocalIterator():
+        seen[piece] = np.frombuffer(cells, np.int64)
     kinds = np.repeat(np.arange(len(_SHARES)), [rows >> share for share in _SHARES])
     for own, typical in zip(seen.reshape(2, rows, WIDTH), model.typical, strict=True):
         amount = own.sum(axis=1)
@@ -310,11 +339,13 @@ def score_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         own, row = sent.value, TaskContext.get().partitionId() << 40
         for batch in batches:
             sums, rare = [np.zeros((4, 0))], [np.zeros((3, 0), np.int64)]
-            for first, tokens, begin, one, two in _tokens(batch.column(len(names))):
-                n, place = _looked_up(own.common, own.n, tokens, 0), own.places(tokens)
-                outer, inner = _both_steps(own, place, one, two)
+            for first, tokens, begin in _tokens(batch.column(len(names))):
+                place = own.places(tokens)
+                n, unplaced = own.placed_n[place], place == PLACED
+                n[unplaced] = _looked_up(own.common, own.n, tokens[unplaced], 0)
+                outer, inner = _both_steps(own, place, *_before(tokens, begin))
                 outer[place < PLACED] += inner
-                rest = (n > 0) & (place == PLACED)
+                rest = (n > 0) & unplaced
                 outer[rest] += own.within_rest(n[rest])
                 each = np.stack([np.ones(len(tokens)), n > 0, np.where(n > 0, own.base(n), 0), outer / np.log(10)])
                 sums.append(np.add.reduceat(each, begin[:-1], axis=1))
