@@ -7,9 +7,11 @@ import os
 import tempfile
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meshkpi.operators import outcomes as OC
 from meshkpi.operators import selections as SE
 from meshkpi.operators.summary import run_summary
 from meshkpi.plans import tables as TB
@@ -151,3 +153,111 @@ def test_scheduled_load_runs_every_step_and_repeats_without_change(spark):
     assert {r.optimizationid: r.topology_change_succeeded for r in spark.table(names.summary).collect()} == {"a-00": 0, "a-15": 1, "a-30": 0, "a-45": 0}
     assert {r.value for r in spark.table(names.filters).where("dimension = 'status'").collect()} == {"succeeded", "All"}
     assert load() == ([], state)
+
+
+DONE_HOURS = T.StructType([T.StructField("arrival_hour", T.StringType()), T.StructField("done_at", T.TimestampType())])
+
+
+def _kpi_tables(spark) -> list[str]:
+    """Empty summary, selections and done-hours tables."""
+    names = [TB.unique_table_name(p) for p in ("summary", "selections", "done")]
+    TB.create_summary_table(spark, names[0])
+    CT.create_table(spark, names[1], SELECTION_SCHEMA, [])
+    CT.create_table(spark, names[2], DONE_HOURS, [])
+    return names
+
+
+def _outcomes(spark, *rows):
+    """(date, run, status) of mesh outcomes."""
+    schema = "dt string, optimizationid string, source_type string, topology_change_status string"
+    return spark.createDataFrame([(day, run, "MESH", status) for day, run, status in rows], schema).withColumn("dt", F.col("dt").cast("date"))
+
+
+class Stopped(Exception):
+    """Stands for the loss of the application."""
+
+
+@pytest.mark.parametrize("last_step", ["replace_hours", "merge_selections", "extend_selections", "reconcile_summary_table", "append_rows"])
+def test_a_stopped_refresh_can_be_retried_two_days_later(spark, monkeypatch, last_step):
+    stage = staging(spark, _hour_rows("10", "a"))
+    outcomes = _outcomes(spark, ("2024-01-05", "a-00", "succeeded"), ("2024-01-05", "a-15", "failed"))
+
+    def refresh(names, day):
+        return TB.kpi_refresh(spark, stage, outcomes, *names, as_of=day, lookback_days=1, dimensions=["status", "bhtype"])
+
+    def state(names):
+        return [sorted(map(str, spark.table(n).drop("done_at").collect())) for n in names]
+
+    whole, stopped = _kpi_tables(spark), _kpi_tables(spark)
+    assert refresh(whole, "2024-01-06") == ["2024-01-05 10"]
+    assert refresh(whole, "2024-01-08") == []
+    assert sum(r.topology_change_succeeded + r.topology_change_failed for r in spark.table(whole[0]).collect()) == 2
+
+    module = CT if last_step == "append_rows" else TB
+    step = getattr(module, last_step)
+
+    def step_and_stop(*args, **kwargs):
+        step(*args, **kwargs)
+        raise Stopped
+
+    with monkeypatch.context() as patch:
+        patch.setattr(module, last_step, step_and_stop)
+        with pytest.raises(Stopped):
+            refresh(stopped, "2024-01-06")
+    refresh(stopped, "2024-01-08")
+    assert state(stopped) == state(whole)
+
+
+def test_replaced_hours_keep_recorded_outcomes(spark):
+    table = TB.unique_table_name("summary")
+    TB.create_summary_table(spark, table)
+    summary = run_summary(staging(spark, _hour_rows("10", "a")))
+    for _ in range(2):
+        TB.replace_hours(spark, table, summary, ["2024-01-05 10"])
+        TB.reconcile_summary_table(spark, table, OC.mesh_outcomes(_outcomes(spark, ("2024-01-05", "a-00", "succeeded"), ("2024-01-05", "a-15", "failed"))))
+        TB.replace_hours(spark, table, summary, ["2024-01-05 10"])
+        flags = {r.optimizationid: (r.topology_change_succeeded, r.topology_change_failed) for r in spark.table(table).collect()}
+        assert flags == {"a-00": (1, 0), "a-15": (0, 1), "a-30": (0, 0), "a-45": (0, 0)}
+
+
+def test_outcomes_touch_only_the_hours_of_their_runs(spark):
+    table = TB.unique_table_name("summary")
+    TB.create_summary_table(spark, table)
+    rows = _hour_rows("10", "a") + _hour_rows("11", "b") + _hour_rows("12", "c")
+    hours = [f"2024-01-05 {h}" for h in (10, 11, 12)]
+    TB.replace_hours(spark, table, run_summary(staging(spark, rows)), hours)
+
+    def files():
+        return {(r[0], r[1]) for r in spark.table(table).select("arrival_hour", "_metadata.file_path").distinct().collect()}
+
+    before = files()
+    recent = OC.mesh_outcomes(_outcomes(spark, ("2024-01-05", "b-15", "succeeded"), ("2024-01-04", "a-00", "succeeded"), ("2024-01-05", "unknown", "failed")))
+    assert TB.hours_with_outcomes(spark, table, recent) == hours[1:2]
+    assert TB.reconcile_summary_table(spark, table, recent) == hours[1:2]
+    assert {f for f in before if f[0] != hours[1]} == {f for f in files() if f[0] != hours[1]}
+    assert not before & {f for f in files() if f[0] == hours[1]}
+
+    # An hour that is replaced by other runs, or written past the index, is found by what it has now.
+    TB.replace_hours(spark, table, run_summary(staging(spark, [dict(r, hour="11") for r in _hour_rows("12", "d")])), hours[1:2])
+    assert TB.hours_with_outcomes(spark, table, recent) == []
+    CT.overwrite_partitions(run_summary(staging(spark, _hour_rows("13", "e"))), table)
+    assert TB.hours_with_outcomes(spark, table, recent) == ["2024-01-05 13"]
+
+
+def test_known_tuples_are_not_expanded_again(spark, monkeypatch):
+    _, selections, _ = _kpi_tables(spark)
+    dims = ["partnerid", "status", "bhtype"]
+    first = run_summary(staging(spark, _hour_rows("10", "a"))).checkpoint()
+    changed = [dict(r, status="failed") for r in _hour_rows("11", "b")[:1]] + _hour_rows("11", "b")[1:]
+    second = run_summary(staging(spark, changed)).checkpoint()
+    assert TB.extend_selections(spark, selections, first, dimensions=dims) == 1
+    with monkeypatch.context() as patch:
+        patch.setattr(SE, "expand_dimensions", None)
+        # Items in another order, or repeated, make the same combinations.
+        same = first.withColumn("bhtype", F.reverse(F.concat("bhtype", "bhtype")))
+        assert TB.extend_selections(spark, selections, same, dimensions=dims) == 0
+    assert TB.extend_selections(spark, selections, second, dimensions=dims) == 1
+    rebuilt = SE.selection_cube(first.union(second), dimensions=dims)
+    assert sorted(map(str, spark.table(selections).select(*dims).collect())) == sorted(map(str, rebuilt.collect()))
+    # Other dimensions make other combinations.
+    assert TB.extend_selections(spark, selections, first, dimensions=["status"]) == 1
