@@ -96,6 +96,17 @@ def _bitmap(marks: DataFrame) -> Broadcast:
     return marks.sparkSession.sparkContext.broadcast(bits)
 
 
+def _is_marked(marks: Broadcast):
+    """Whether a value may be among the marks of a bitmap."""
+
+    @F.arrow_udf("boolean")
+    def marked(values: pa.Array) -> pa.Array:
+        bit = values.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64) & np.uint64((1 << MARK_BITS) - 1)
+        return pa.array((marks.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1)
+
+    return marked
+
+
 def _with_earlier_copy(stretches: DataFrame) -> DataFrame:
     """Stretches that a document with a smaller doc_id has too."""
     owners = stretches.groupBy("hash").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last").select("hash", "owner")
@@ -204,10 +215,16 @@ def delete_shared_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
         block = pa.struct([("first", pa.int64()), ("last", pa.int64()), ("words", pa.int64())])
         return pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.list_(block))], names=["text", "blocks"])
 
-    # Hashing the stretches spares the join from sorting, and spilling, whole texts.
-    joined = docs.join(stored(found, "shared-passages").hint("shuffle_hash"), (docs["doc_id"] == F.col("_doc")) & (version == F.col("_version")), "left")
+    # Only texts that may lose something take part in the join; hashing the stretches
+    # spares it from sorting, and spilling, whole texts.
+    found = stored(found, "shared-passages")
+    version = F.coalesce(F.xxhash64("text"), F.lit(0))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"), F.col("doc_id").cast("long").alias("_doc"), version.alias("_version"))
+    maybe = F.coalesce(_is_marked(_bitmap(found.select(F.col("_version").alias("mark"))))(F.col("_version")), F.lit(False))
+    sure = rows.where(~maybe).withColumn("_stretches", F.lit(None).cast(found.schema["_stretches"].dataType))
+    joined = sure.unionByName(rows.where(maybe).join(found.hint("shuffle_hash"), ["_doc", "_version"], "left"))
     # Texts that stay whole are not sent to Python.
-    joined = joined.withColumn("_cut", cut(F.when(F.col("_stretches").isNotNull(), F.col("text")), "_stretches"))
-    names = [F.coalesce("_cut.text", "text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
+    joined = joined.withColumn("_cut", cut(F.when(F.col("_stretches").isNotNull(), F.col("document.text")), "_stretches"))
+    names = [F.coalesce("_cut.text", "document.text").alias("text") if c == "text" else F.col(f"document.`{c}`") for c in docs.columns]
     deleted = F.coalesce(F.aggregate("_cut.blocks", F.lit(0).cast("long"), lambda n, b: n + b["words"]), F.lit(0))
     return joined.select(*names, F.col("_cut.blocks").alias("deleted_blocks"), deleted.cast("long").alias("deleted_words"))

@@ -24,7 +24,7 @@ Span = tuple[int, int]
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL_END = re.compile(r"[^A-Za-z0-9._%+-]")
-_DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)+")
+_DOTTED = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++)+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile("[^0-9]")
@@ -97,8 +97,8 @@ _DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four":
 _DIGIT = "(?:" + "|".join(_DIGITS) + ")"
 _DISGUISE = re.compile(
     rf"""(?P<hidden>[­​-‍⁠﻿]+)
-    |(?P<at>\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|(?<=[a-z0-9])\s+at\s+(?=[a-z0-9-]+(?:\s*[\[({{<]\s*dot\s*[\])}}>]\s*|\s+dot\s+)[a-z0-9]))
-    |(?P<dot>\s*[\[({{<]\s*(?:dot|\.)\s*[\])}}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9]))
+    |(?P<at>(?<!\s)\s*+[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|(?<=[a-z0-9])\s+at\s+(?=[a-z0-9-]+(?:\s*[\[({{<]\s*dot\s*[\])}}>]\s*|\s+dot\s+)[a-z0-9]))
+    |(?P<dot>(?<!\s)\s*+[\[({{<]\s*(?:dot|\.)\s*[\])}}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9]))
     |(?P<digits>\b(?:plus[\s-]+)?{_DIGIT}(?:[\s,-]+{_DIGIT})+\b)""",
     re.IGNORECASE | re.VERBOSE,
 )

@@ -20,7 +20,7 @@ from functools import cache
 import pyarrow as pa
 
 #: Remembered words; the memory starts afresh when it is full.
-MOST_WORDS = 800_000
+MOST_WORDS = 400_000
 #: Texts encoded together.
 GROUP = 128
 

@@ -104,26 +104,27 @@ def maximal_segments(at: np.ndarray, gain: np.ndarray, step_down: float) -> list
     """All maximal scoring segments of a text, as (first, last, score).
 
     at are the positions of the words with a positive gain; every other word
-    counts -step_down.  Linear in the number of gains: a segment is merged with
-    an earlier one exactly if the way between them costs less than either gives.
+    counts -step_down.  A segment is merged with an earlier one exactly if the way
+    between them costs less than either gives.  Each remembers the nearest earlier one
+    that starts on a lower total, which keeps the search linear in the number of gains.
     """
-    stack: list[tuple[int, int, float, float]] = []  # first, last, total before, total after
+    stack: list[tuple[int, int, float, float, int]] = []  # first, last, total before, total after, earlier one that starts lower
     total, last = 0.0, -1
     for position, value in zip(np.asarray(at).tolist(), np.asarray(gain).tolist(), strict=True):
         total -= step_down * (position - last - 1)
         first, before, total = position, total, total + value
         last = position
         k = len(stack) - 1
-        while k >= 0:
+        while True:
             while k >= 0 and stack[k][2] >= before:
-                k -= 1
+                k = stack[k][4]
             if k < 0 or stack[k][3] >= total:
                 break
-            first, before = stack[k][0], stack[k][2]
+            first, _, before, _, lower = stack[k]
             del stack[k:]
-            k -= 1
-        stack.append((first, position, before, total))
-    return [(first, end, after - before) for first, end, before, after in stack]
+            k = lower
+        stack.append((first, position, before, total, k))
+    return [(first, end, after - before) for first, end, before, after, _ in stack]
 
 
 def _scored_texts(column: pa.Array, model: ToxicityModel):
@@ -223,24 +224,26 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     scores 0 without passages.
     """
     docs = docs.drop("toxicity", "toxic_passages")
-    names = docs.columns
-    at = names.index("text")
     passage = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("toxicity double, passages array<struct<start:long,end:long,score:double>>")
+    def scored(texts: pa.Array) -> pa.Array:
         own = shared.value
-        for batch in batches:
-            texts = batch.column(at)
-            scores, passages = [], []
-            for k, (words, found) in enumerate(_scored_texts(texts, own)):
-                chance = [own.scale * words * np.exp(-own.decay * min(s, 500.0)) for _, _, s in found]
-                odds = own.prior_odds * sum(1 / c for c in chance)
-                scores.append(odds / (1 + odds))
-                sure = [f for f, c in zip(found, chance, strict=True) if c < 0.05]
-                raw = texts[k].as_py().encode() if sure else b""
-                passages.append([{"start": len(raw[:a].decode()), "end": len(raw[:b].decode()), "score": s} for a, b, s in sure])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64()), pa.array(passages, pa.list_(passage))], names=[*names, "toxicity", "toxic_passages"])
-
-    fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(run, f"{fields}, toxicity double, toxic_passages array<struct<start:long,end:long,score:double>>")
+        scores, passages = [], []
+        for k, (words, found) in enumerate(_scored_texts(texts, own)):
+            chance = [own.scale * words * np.exp(-own.decay * min(s, 500.0)) for _, _, s in found]
+            odds = own.prior_odds * sum(1 / c for c in chance)
+            scores.append(odds / (1 + odds))
+            sure = [f for f, c in zip(found, chance, strict=True) if c < 0.05]
+            raw, byte, place = texts[k].as_py().encode() if sure else b"", 0, 0
+            passages.append([])
+            for a, b, score in sure:  # in order, so each part is decoded once
+                start = place + len(raw[byte:a].decode())
+                byte, place = b, start + len(raw[a:b].decode())
+                passages[-1].append({"start": start, "end": place, "score": score})
+        return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(passages, pa.list_(passage))], names=["toxicity", "passages"])
+
+    # Only the text travels to Python.
+    found = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"), scored(F.col("text").cast("string")).alias("found"))
+    return found.select("document.*", F.col("found.toxicity").alias("toxicity"), F.col("found.passages").alias("toxic_passages"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from itertools import combinations
 
 import pytest
@@ -214,3 +215,38 @@ def test_similar_licenses_are_told_apart(spark):
     got = {(r.doc_id, r.license) for r in find_licenses(spark.createDataFrame(rows, DOCS)).collect()}
     assert got == {(k, name) for k, (name, _) in enumerate(texts)}
     assert {"GPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "MPL-2.0", "BSD-2-Clause"} <= {name for _, name in got}
+
+
+def _slow_segments(at, gain, step_down):
+    """All maximal segments by their definition: no part and no extension scores as much."""
+    words = [-step_down] * (max(at) + 1)
+    for k, value in zip(at, gain, strict=True):
+        words[k] = value
+    found, todo = [], [(0, len(words))]
+    while todo:
+        low, high = todo.pop()
+        best = max(((sum(words[a:b]), a - b, -a, a, b) for a in range(low, high) for b in range(a + 1, high + 1)), default=(0,))
+        if best[0] > 0:
+            found.append((best[3], best[4] - 1, best[0]))
+            todo += [(low, best[3]), (best[4], high)]
+    return sorted(found)
+
+
+def test_segments_equal_their_definition():
+    rng = random.Random(9)
+    for _ in range(200):
+        at = sorted(rng.sample(range(25), rng.randint(1, 12)))
+        gain = [rng.choice([0.25, 0.5, 1.0, 2.0]) + rng.random() / 100 for _ in at]
+        got = maximal_segments(at, gain, 0.3)
+        want = _slow_segments(at, gain, 0.3)
+        assert [g[:2] for g in got] == [w[:2] for w in want]
+        assert [g[2] for g in got] == pytest.approx([w[2] for w in want])
+
+
+def test_long_texts_take_linear_time():
+    n = 1_000_000
+    began = time.monotonic()
+    for text in ("1" * n, " " * n, "1." * (n // 2), " [" * (n // 2), "+" * n, "a@" * (n // 2), "one " * (n // 4)):
+        disguised_spans(text + " [at] ", plain_spans(text))
+    assert len(maximal_segments(range(0, 100 * n, 100), [1.0] * n, 0.04)) == n
+    assert time.monotonic() - began < 120
