@@ -31,7 +31,7 @@ _SLICE = 1 << 20
 #: Terms a task remembers before it hands them on.
 _MOST_TERMS = 200_000
 #: Cells of the table that compares the sources on some terms.
-_CELLS = 1 << 21
+_CELLS = 1 << 17
 
 
 def term_counts(text: bytes) -> Counter:
@@ -80,13 +80,20 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def share(n: Column, size: Column, terms: Column) -> Column:
-    """A term's smoothed share of its group, in whole parts of SCALE, never 0."""
-    above, below = ((c).cast("decimal(19,0)") for c in (n + SMOOTHING, size + SMOOTHING * terms))
-    return F.call_function("div", F.lit(SCALE).cast("decimal(10,0)") * above, below) + 1
+    """A term's smoothed share of its group, in whole parts of SCALE, never 0.
+
+    Long division in steps of 1000, so that nothing overflows.
+    """
+    below, rest = size + SMOOTHING * terms, n + SMOOTHING
+    out = F.call_function("div", rest, below)
+    for _ in range(3):
+        rest = rest % below * 1000
+        out = out * 1000 + F.call_function("div", rest, below)
+    return out + 1
 
 
 def _shares(n: np.ndarray, size: np.ndarray, terms: int) -> np.ndarray:
-    """As share(), by long division in steps of 1000 so that nothing overflows."""
+    """As share(), for arrays."""
     below = size + SMOOTHING * terms
     out, rest = np.divmod(n + SMOOTHING, below)
     for _ in range(3):
@@ -99,10 +106,9 @@ def _distances(key: tuple, terms: pa.Table, groups: pa.Table) -> pa.Table:
     """Summed differences of shares between any two sources, over some terms of a language."""
     sources = groups["source"].to_pylist()
     place = {source: k for k, source in enumerate(sources)}
-    n = np.zeros((len(sources), len(terms)), np.int64)
-    for k, uses in enumerate(terms["uses"].to_pylist()):
-        for use in uses:
-            n[place[use["source"]], k] = use["n"]
+    by_term, by_source = (terms[c].combine_chunks().dictionary_encode() for c in ("term", "source"))
+    n = np.zeros((len(sources), len(by_term.dictionary)), np.int64)
+    n[np.array([place[s] for s in by_source.dictionary.to_pylist()], np.int64)[by_source.indices.to_numpy()], by_term.indices.to_numpy()] = terms["n"].to_numpy()
     apart = np.zeros((len(sources), len(sources)), np.int64)
     if len(terms):
         shares = _shares(n, groups["size"].to_numpy()[:, None], groups["terms"][0].as_py())
@@ -131,14 +137,11 @@ def source_divergence(docs: DataFrame, least_documents: int = 30, top_terms: int
     """
     texts = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
     counts = texts.mapInArrow(_counted, "lang string, source string, term string, n long, documents long")
-    kept = stored(
-        counts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
-        .groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("n"), F.collect_list(F.struct("source", "n")).alias("uses"))
-        .where(F.col("documents") >= least_documents),
-        "kept-terms",
-    )
-    uses = kept.select("lang", "term", F.col("n").alias("lang_n"), F.inline("uses"))
-    langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("lang_size"))
+    # All about a term meets in one task; terms that are too rare go no further.
+    counts = counts.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    kept = counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("lang_n")).where(F.col("documents") >= least_documents)
+    uses = stored(counts.drop("documents").join(kept.drop("documents"), ["lang", "term"]), "kept-terms")
+    langs = uses.groupBy("lang", "term", "lang_n").agg(F.lit(1)).groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_size"))
     groups = stored(
         texts.select("lang", "source").distinct()
         .join(uses.groupBy("lang", "source").agg(F.sum("n").alias("size")), ["lang", "source"], "left")
@@ -148,7 +151,7 @@ def source_divergence(docs: DataFrame, least_documents: int = 30, top_terms: int
 
     # The terms of a language are compared in parts that fit one task, whatever their number.
     parts = groups.groupBy("lang").agg(F.greatest(F.lit(1), F.ceil(F.max("terms") * F.count("*") / _CELLS)).alias("parts"))
-    by_part = kept.join(parts, "lang").select("lang", F.pmod(F.xxhash64("term"), "parts").alias("part"), "uses")
+    by_part = uses.join(parts, "lang").select("lang", F.pmod(F.xxhash64("term"), "parts").alias("part"), "term", "source", "n")
     everywhere = groups.join(parts, "lang").select("lang", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "source", "size", "terms")
     apart = (
         by_part.groupBy("lang", "part").cogroup(everywhere.groupBy("lang", "part"))

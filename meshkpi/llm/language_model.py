@@ -40,7 +40,9 @@ PRIOR_WORDS = 4.0
 #: Evidence is weighted by the logarithm of its amount, up to this one.
 AMOUNTS = 12
 #: Gradient steps; each sees its own part of the training documents.
-STEPS = 6
+STEPS = 3
+#: All kinds of evidence move at once, so a step is shorter than for one alone.
+CAUTION = 2
 #: Weights of evidence before learning, and the least and the most they become.
 FIRST_WEIGHT, WEIGHTS = 0.3, (0.01, 1.5)
 #: Share of the evidence rows, as a power of 1/2, for the last word, the last two, the one before the last.
@@ -62,8 +64,8 @@ class LanguageModel:
     of the words with a place of their own, place says where (class * 64 + place in
     the class), placed_n is the count of each place.  The lists have one item for the
     class and one for the place within it: usual log-probabilities, typical shares,
-    rows of evidence with the weight they are multiplied by, their amount, and the
-    kind and amount that a weight belongs to.
+    rows of evidence, their amount, and the kind and amount that a weight belongs to.
+    All but the weights travels to the tasks once.
     """
 
     counts: DataFrame | None
@@ -77,15 +79,21 @@ class LanguageModel:
     rows: int
     rest_tokens: int = 0
     rest_types: int = 0
+    weights: np.ndarray | None = None
+    sent: Broadcast | None = None
     usual: list[np.ndarray] = field(default_factory=list)
     typical: list[np.ndarray] = field(default_factory=list)
     evidence: list[np.ndarray] = field(default_factory=list)
-    weight: list[np.ndarray] = field(default_factory=list)
     amount: list[np.ndarray] = field(default_factory=list)
     level: list[np.ndarray] = field(default_factory=list)
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"counts": None}
+        return self.__dict__ | {"counts": None, "sent": None}
+
+    def weigh(self, weights: np.ndarray) -> None:
+        """Use these weights from now on."""
+        self.weight = [own[level].astype(np.float32) for own, level in zip(weights, self.level, strict=True)]
+        self.weighted = [own * weight[:, None] for own, weight in zip(self.evidence, self.weight, strict=True)]
 
     def places(self, hashes: np.ndarray) -> np.ndarray:
         """Places of words; PLACED for those of the last class."""
@@ -189,7 +197,7 @@ def _together(key: tuple, pieces: pa.Table) -> pa.Table:
 
 def _log_chances(model: LanguageModel, step: int, rows: list[np.ndarray], groups: np.ndarray | None, aim: np.ndarray, learn: bool) -> np.ndarray:
     """Log-probability of each outcome aimed at, or with learn the gradient and curvature of the weights."""
-    evidence, usual, ones = model.evidence[step], model.usual[step], np.ones(WIDTH, np.float32)
+    evidence, usual, ones = model.weighted[step], model.usual[step], np.ones(WIDTH, np.float32)
     found, slopes = np.zeros(len(aim)), np.zeros((2, len(_SHARES) * AMOUNTS))
     for k in range(0, len(aim), _TOGETHER):
         part = slice(k, k + _TOGETHER)
@@ -231,11 +239,12 @@ def _both_steps(model: LanguageModel, place: np.ndarray, one: np.ndarray, two: n
     ]
 
 
-def _gradient(sent: Broadcast):
+def _gradient(sent: Broadcast, weights: np.ndarray):
     """text -> gradient and curvature of every weight, summed over a task's texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
+        model.weigh(weights)
         total = np.zeros((2, 2, len(_SHARES) * AMOUNTS))
         for batch in batches:
             for _, tokens, begin in _tokens(batch.column(0)):
@@ -277,11 +286,11 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     top = hashes[:PLACED]
     rank = np.arange(len(top))
     place = rank % (WIDTH - 1) * WIDTH + rank // (WIDTH - 1)
-    order, first = np.argsort(hashes), np.argsort(top)
+    order, by_hash = np.argsort(hashes), np.argsort(top)
     rows = 1 << int(np.ceil(np.log2(max(tokens, 1)) / 3 + 6))
     placed_n = np.zeros(PLACED + 1, np.int64)
     placed_n[place] = n[:PLACED]
-    model = LanguageModel(counts, tokens, types, hashes[order], n[order], top[first], place[first], placed_n, rows)
+    model = LanguageModel(counts, tokens, types, hashes[order], n[order], top[by_hash], place[by_hash], placed_n, rows)
     model.rest_tokens, model.rest_types = tokens - int(n[:PLACED].sum()), types - len(top)
 
     words = model.placed_n[:PLACED].reshape(WIDTH - 1, WIDTH).astype(float)
@@ -291,7 +300,8 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
 
     send = docs.sparkSession.sparkContext.broadcast
     pieces_sql = "piece long, task long, cells binary"
-    found = texts.mapInArrow(_observed(send(model)), pieces_sql)
+    first = send(model)
+    found = texts.mapInArrow(_observed(first), pieces_sql)
     for tasks in (_TASKS, 1 << 40):  # in two turns, so that no group holds the counts of all tasks
         found = found.withColumn("task", F.floor(F.col("task") / tasks)).groupBy("piece", "task").applyInArrow(_together, pieces_sql)
     seen = np.zeros((2 * rows * WIDTH // _CELLS, _CELLS), np.float32)
@@ -303,23 +313,18 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
         own += np.float32(PRIOR_WORDS) * typical
         own /= (amount[:, None] + np.float32(PRIOR_WORDS)) * typical
         np.log(own, out=own)
-        own *= np.float32(FIRST_WEIGHT)
         model.evidence.append(own)
         model.amount.append(amount)
-        model.weight.append(np.full(rows, FIRST_WEIGHT, np.float32))
         model.level.append(kinds * AMOUNTS + np.minimum(np.log2(amount + 1), AMOUNTS - 1).astype(np.int64))
 
-    weights = np.full((2, len(_SHARES) * AMOUNTS), FIRST_WEIGHT)
+    first.unpersist()
+    model.sent, model.weights = send(model), np.full((2, len(_SHARES) * AMOUNTS), FIRST_WEIGHT)
     for turn in range(STEPS):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(STEPS)) == turn)
-        change = np.zeros_like(weights)
-        for weight, slope, bend in share.mapInArrow(_gradient(send(model)), "weight long, slope double, bend double").groupBy("weight").agg(F.sum("slope"), F.sum("bend")).collect():
-            change.flat[weight] = slope / (len(_SHARES) * bend + 10)  # all kinds of evidence move at once
-        weights = np.clip(weights + change, *WEIGHTS)
-        for step, new in enumerate(weights):
-            new = new[model.level[step]].astype(np.float32)
-            model.evidence[step] *= (new / model.weight[step])[:, None]
-            model.weight[step] = new
+        change = np.zeros_like(model.weights)
+        for weight, slope, bend in share.mapInArrow(_gradient(model.sent, model.weights), "weight long, slope double, bend double").groupBy("weight").agg(F.sum("slope"), F.sum("bend")).collect():
+            change.flat[weight] = slope / (CAUTION * bend + 10)
+        model.weights = np.clip(model.weights + change, *WEIGHTS)
     return model
 
 
@@ -333,10 +338,11 @@ def score_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     added = ["n_tokens", "n_known", "base_score", "score"]
     names = [c for c in docs.columns if c not in (*added, "text")]
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent, weights = model.sent, model.weights
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, row = sent.value, TaskContext.get().partitionId() << 40
+        own.weigh(weights)
         for batch in batches:
             sums, rare = [np.zeros((4, 0))], [np.zeros((3, 0), np.int64)]
             for first, tokens, begin in _tokens(batch.column(len(names))):

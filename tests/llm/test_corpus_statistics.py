@@ -159,6 +159,7 @@ def test_probabilities_of_all_next_words_add_up_to_one(spark):
     place = np.append(model.places(model.common), language_model.PLACED)
     assert len(place) == model.types + 1 == 62
     before = np.full(len(place), language_model.BEFORE)
+    model.weigh(model.weights)
     outer, inner = language_model._both_steps(model, place, before, before)
     outer[place < language_model.PLACED] += inner
     outer[place == language_model.PLACED] += model.within_rest(np.zeros(1))
