@@ -139,8 +139,9 @@ def source_divergence(docs: DataFrame, least_documents: int = 30, top_terms: int
     counts = texts.mapInArrow(_counted, "lang string, source string, term string, n long, documents long")
     # All about a term meets in one task; terms that are too rare go no further.
     counts = counts.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
-    kept = counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("lang_n")).where(F.col("documents") >= least_documents)
-    uses = stored(counts.drop("documents").join(kept.drop("documents"), ["lang", "term"]), "kept-terms")
+    kept = counts.groupBy("lang", "term").agg(F.sum("documents").alias("lang_documents"), F.sum("n").alias("lang_n")).where(F.col("lang_documents") >= least_documents)
+    # Both sides use the same columns of the counts, so that these are made once.
+    uses = stored(counts.join(kept.hint("shuffle_hash"), ["lang", "term"]), "kept-terms")
     langs = uses.groupBy("lang", "term", "lang_n").agg(F.lit(1)).groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_size"))
     groups = stored(
         texts.select("lang", "source").distinct()
