@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes hashed together; a longer text is hashed alone.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 5
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20260301)).integers(0, 1 << 64, 256, dtype=np.uint64)
