@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from meshkpi.llm.hashing import blocks, pieces, shingles, utf8
 from meshkpi.llm.work import stored
 
-#: Marks are looked up by their last bits; two that agree there cost time, not accuracy.
-MARK_BITS = 28
+#: Marks are looked up by their last bits, some more than it takes to count the marks and
+#: so many at most (256 MB).  Two marks that agree there cost time, not accuracy.
+SPARE_BITS, MOST_BITS = 6, 31
 #: Bits in one row of Spark's bitmaps.
 BITMAP_ROW = 1 << 15
 
@@ -66,8 +67,7 @@ def _stretches(least_words: int, marks: Broadcast | None, single: bool):
                 if not single:
                     hashes = np.add.reduceat(hashes, opens)
                 if marks is not None:
-                    bit = mark[opens] & np.uint64((1 << MARK_BITS) - 1)
-                    known = (marks.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                    known = _is_known(mark[opens], marks.value)
                     hashes = hashes[np.repeat(known, size) if single else known]
                     opens, size = opens[known], size[known]
                 if single:
@@ -87,22 +87,29 @@ def _stretches(least_words: int, marks: Broadcast | None, single: bool):
 
 def _bitmap(marks: DataFrame) -> Broadcast:
     """The last bits of all marks, for every task."""
-    bit = F.col("mark").bitwiseAND(F.lit((1 << MARK_BITS) - 1)) + 1  # Spark counts from 1
+    marks = stored(marks.select("mark"), "marks")
+    size = 1 << min(MOST_BITS, max(BITMAP_ROW, marks.count()).bit_length() + SPARE_BITS)
+    bit = F.col("mark").bitwiseAND(F.lit(size - 1)) + 1  # Spark counts from 1
     rows = marks.groupBy(F.bitmap_bucket_number(bit).alias("row")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    bits = np.zeros((1 << MARK_BITS) // 8, dtype=np.uint8)
+    bits = np.zeros(size // 8, dtype=np.uint8)
     for row, own in rows.toLocalIterator():
         start = (row - 1) * BITMAP_ROW // 8
         bits[start : start + len(own)] = np.frombuffer(own, np.uint8)
     return marks.sparkSession.sparkContext.broadcast(bits)
 
 
+def _is_known(marks: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    """Whether a bitmap has the last bits of each mark."""
+    bit = marks & np.uint64(8 * len(bitmap) - 1)
+    return (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
 def _is_marked(marks: Broadcast):
     """Whether a value may be among the marks of a bitmap."""
 
     @F.arrow_udf("boolean")
     def marked(values: pa.Array) -> pa.Array:
-        bit = values.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64) & np.uint64((1 << MARK_BITS) - 1)
-        return pa.array((marks.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1)
+        return pa.array(_is_known(values.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64), marks.value))
 
     return marked
 
