@@ -65,6 +65,40 @@ def test_packing_round_trip(spark, docs):
     assert pack_documents(docs.limit(0), path, end_id=2).count() == 0
 
 
+def _source_shares(pieces, length):
+    """Per full sequence, in order, the share of each source."""
+    by = pieces.pivot_table(index="sequence_id", columns="source", values="length", aggfunc="sum", fill_value=0)
+    return by[by.sum(axis=1) == length] / length
+
+
+@pytest.mark.parametrize("tasks", [1, 8])
+def test_sequences_keep_the_corpus_mix_around_a_long_document(spark, tasks):
+    rows = [(0, "word " * 60_000, "long")] + [(k, "word " * 99, "short") for k in range(1, 601)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    try:
+        pieces = pack_documents(docs, _vocabulary("word_bpe_49k.json"), end_id=2, length=2048, piece=128).toPandas()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert pieces.length.sum() == 60_001 + 600 * 100
+    shares = _source_shares(pieces, 2048)
+    assert len(shares) == 58
+    # All but the last sequences, when a source may have run out.
+    assert shares.iloc[:-2]["long"].between(0.4, 0.6).all()
+
+
+def test_sequences_follow_given_shares_while_sources_last(spark):
+    rows = [(k, "word " * 99, "abc"[k % 3]) for k in range(900)] + [(900, "no source", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    pieces = pack_documents(docs, _vocabulary("word_bpe_49k.json"), end_id=2, length=2048, piece=128, shares={"a": 3, "b": 1}).toPandas()
+    assert pieces.groupby("doc_id").length.sum().tolist() == [100] * 900 + [3]
+    shares = _source_shares(pieces, 2048)
+    # 30,000 ids of source a last for 19 sequences.
+    assert shares.iloc[:18]["a"].between(0.65, 0.85).all() and shares.iloc[:18]["b"].between(0.15, 0.35).all()
+    assert shares.iloc[-10:]["c"].min() > 0.9
+
+
 def test_token_files_round_trip(spark, docs):
     path = _vocabulary("byte_bpe_50k.json")
     files = write_token_files(docs, work_path(spark, "shards"), path, end_id=0)
