@@ -74,12 +74,13 @@ def with_hop_depths(df, proposed: str = "optimizedTopology", out: str = "depths"
     return staged.withColumn(out, hop_depths(F.col(proposed), F.col("_parent_pos"), F.col("_is_gw"))).drop("_parent_pos", "_is_gw")
 
 
-def cycle_nodes(proposed: Column) -> Column:
-    """Sorted distinct ids of nodes that can follow parent edges back to themselves."""
+def _edges_by_id(proposed: Column) -> tuple[Column, Column]:
+    """Distinct node ids, and per id the positions (from 1) of its parents among them.
+
+    Items with the same id are one node with the edges of all.
+    """
     ids = F.transform(proposed, lambda x: x.getField("id"))
     present = F.array_distinct(F.filter(ids, lambda i: i.isNotNull()))
-    m = F.coalesce(F.array_size(present), F.lit(0))
-    # Edges by id, as positions in `present`: the union over every item with that id.
     parent_ids = F.transform(
         present,
         lambda v: F.array_distinct(F.flatten(F.transform(F.filter(proposed, lambda x: x.getField("id") == v), lambda x: _parents(x)))),
@@ -90,6 +91,13 @@ def cycle_nodes(proposed: Column) -> Column:
             F.filter(F.transform(ps, lambda p: F.array_position(present, p).cast("int")), lambda k: k > 0)
         ),
     )
+    return present, edges
+
+
+def cycle_nodes(proposed: Column) -> Column:
+    """Sorted distinct ids of nodes that can follow parent edges back to themselves."""
+    present, edges = _edges_by_id(proposed)
+    m = F.coalesce(F.array_size(present), F.lit(0))
     rounds = F.ceil(F.log2(F.greatest(m, F.lit(1)) + 1)).cast("int") + 1
 
     def square(reach, _):
@@ -101,3 +109,32 @@ def cycle_nodes(proposed: Column) -> Column:
     reach = F.aggregate(F.sequence(F.lit(1), rounds), edges, square)
     on_loop = F.filter(_positions(m), lambda j: F.array_contains(F.try_element_at(reach, j), j))
     return F.array_sort(F.transform(on_loop, lambda j: F.try_element_at(present, j)))
+
+
+def with_dependants(df, proposed: str = "optimizedTopology", out: str = "dependants"):
+    """Add per proposed node its id, is_gateway and the number of nodes that depend on it.
+
+    A node depends on those that lie on all of its ways to a gateway.  They are what the
+    nodes of all its parents have in common, and itself; starting from "everything",
+    repeated intersection settles after at most one round per node.  Position 0 stands for
+    "no gateway found": only nodes that reach one lose it.
+    """
+    present, edges = _edges_by_id(F.col(proposed))
+    gateway = lambda v: F.exists(proposed, lambda x: x.getField("id").eqNullSafe(v) & F.coalesce(x.getField("isGateway"), F.lit(False)))
+    nodes = df.withColumns({"_ids": present, "_parents": edges}).withColumn("_gateways", F.transform("_ids", gateway))
+    everything = F.sequence(F.lit(0), F.size("_ids"))
+
+    def narrow(on_all_ways, _):
+        def node(parents, i):
+            shared = F.aggregate(parents, F.col("_all"), lambda common, p: F.array_intersect(common, F.try_element_at(on_all_ways, p)))
+            return F.when(F.try_element_at("_gateways", i + 1), F.array(i + 1)).otherwise(F.array_union(shared, F.array(i + 1)))
+
+        return F.transform("_parents", node)
+
+    ways = F.aggregate("_ids", F.transform("_ids", lambda _: F.col("_all")), narrow)
+    nodes = nodes.withColumn("_all", everything).withColumn("_ways", F.filter(ways, lambda w: ~F.array_contains(w, 0)))
+    depend = lambda i: F.size(F.filter("_ways", lambda w: F.array_contains(w, i + 1))).cast("long")
+    # A connected node is on its own ways too.
+    connected = lambda i: F.exists("_ways", lambda w: F.array_contains(w, i + 1)).cast("long")
+    found = F.transform("_ids", lambda v, i: F.struct(v.alias("id"), F.try_element_at("_gateways", i + 1).alias("is_gateway"), (depend(i) - connected(i)).alias("dependants")))
+    return nodes.withColumn(out, found).drop("_ids", "_parents", "_gateways", "_all", "_ways")
