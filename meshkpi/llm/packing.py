@@ -51,13 +51,13 @@ class Packer:
 
     def add(self, source: str | None, doc_id: int | None, start: int, ids: bytes, doc_tokens: int) -> None:
         """Queue consecutive ids of a document."""
-        self.queues[source].append((doc_id, start, ids, doc_tokens))
+        self.queues[source].append((doc_id, start, memoryview(ids), doc_tokens))
         self.waiting += len(ids) // 4
 
     def _send(self, source: str | None, most: int) -> int:
         doc_id, start, ids, doc_tokens = self.queues[source].popleft()
         most = min(most, self.length - self.used)
-        part, rest = ids[: 4 * most], ids[4 * most :]
+        part, rest = bytes(ids[: 4 * most]), ids[4 * most :]
         if rest:
             self.queues[source].appendleft((doc_id, start + most, rest, doc_tokens))
         sent = len(part) // 4
@@ -89,7 +89,7 @@ class Packer:
         """What lies in the unfinished sequence and the queues, in order, and the credits."""
         rows = list(self.open)
         for source, queue in self.queues.items():
-            rows += [(doc_id, start, len(ids) // 4, None, doc_tokens, None, None, source, ids) for doc_id, start, ids, doc_tokens in queue]
+            rows += [(doc_id, start, len(ids) // 4, None, doc_tokens, None, None, source, bytes(ids)) for doc_id, start, ids, doc_tokens in queue]
         credit = dict(self.credit)
         for row in self.open:
             credit[row[7]] += row[2]
