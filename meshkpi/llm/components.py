@@ -15,7 +15,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     every node at ever smaller neighbours until each component is a star around
     its smallest id; the number of rounds grows with the logarithm of the graph.
     Minima are combined before the shuffle, so a node with very many edges is no
-    hot spot.  Returns (id, component), one row per id; edges with a null end or
+    hot spot.  Links take little room as files but much in memory, so they are joined
+    by merging and never broadcast, which would gather them on the driver.  Returns (id, component), one row per id; edges with a null end or
     two equal ends link nothing and bring no row.
     """
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
@@ -24,9 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = links.union(links.select("lo", "hi"))
         near = both.groupBy("hi").agg(F.min("lo").alias("m")).select("hi", F.least("hi", "m").alias("m"))
-        links = both.join(near, "hi").where("lo > hi").select(F.col("lo").alias("hi"), F.col("m").alias("lo")).distinct()
+        links = both.join(near.hint("merge"), "hi").where("lo > hi").select(F.col("lo").alias("hi"), F.col("m").alias("lo")).distinct()
         near = links.groupBy("hi").agg(F.min("lo").alias("m"))
-        moved = links.join(near, "hi").where("lo <> m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+        moved = links.join(near.hint("merge"), "hi").where("lo <> m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
         links = stored(near.select("hi", F.col("m").alias("lo")).union(moved).distinct(), "links")
         state = links.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
         if state == before:

@@ -116,18 +116,19 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     links = tiles.groupBy("label", "width", "i", "j").applyInPandas(_tile_links(cosine), "a long, b long")
     links = stored(links, "vector-links")
 
+    # These tables grow with the vectors: merge joins keep them off the driver.
     ends = links.union(links.select("b", "a")).toDF("key", "other")
-    info = distinct.select(F.col("key").alias("other"), "copies")
+    info = distinct.select(F.col("key").alias("other"), "copies").hint("merge")
     counts = ends.join(info, "other").groupBy("key").agg(F.sum("copies").alias("linked"))
-    ids = distinct.select("key", "vec_id")
+    ids = distinct.select("key", "vec_id").hint("merge")
     edges = links.join(ids.toDF("a", "x"), "a").join(ids.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
     repeated = rows.groupBy("vec_id").count().where("count > 1").select("vec_id")
-    shared = rows.join(repeated, "vec_id", "left_semi").join(distinct.select("label", "key", F.col("vec_id").alias("a")), ["label", "key"]).select("a", F.col("vec_id").alias("b"))
+    shared = rows.join(repeated.hint("merge"), "vec_id", "left_semi").join(distinct.select("label", "key", F.col("vec_id").alias("a")).hint("merge"), ["label", "key"]).select("a", F.col("vec_id").alias("b"))
     components = connected_components(edges.union(shared))
-    found = distinct.join(counts, "key", "left").join(components, distinct["vec_id"] == components["id"], "left").select(
+    found = distinct.join(counts.hint("merge"), "key", "left").join(components.hint("merge"), distinct["vec_id"] == components["id"], "left").select(
         "label", "key", (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"), F.coalesce("component", "vec_id").alias("component")
     )
     component = F.when(F.col("vec_id").isNotNull(), F.coalesce("component", "vec_id"))
-    return rows.select("vec_id", "label", "key").join(found, ["label", "key"], "left").select(
+    return rows.select("vec_id", "label", "key").join(found.hint("merge"), ["label", "key"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept")
     )

@@ -150,3 +150,10 @@ def test_near_vectors_and_top_k_match_brute_force(spark):
         scores = whole @ whole[query]
         order = [k for k in np.lexsort((np.arange(len(scores)), -scores)) if k != query][:7]
         assert own.sort_values("rank").vec_id.tolist() == order
+
+
+def test_tables_that_grow_with_the_vectors_are_not_broadcast(spark, capsys):
+    rows = [(k, 1, [1.0, k // 2 / 10]) for k in range(8)]
+    near_vectors(spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
