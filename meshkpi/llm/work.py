@@ -7,14 +7,6 @@ lost executor costs a re-read instead of a recomputation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from meshkpi.sources.storage import stored
 
-from meshkpi.sources.storage import work_path
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write df to a fresh work folder and return the table read back."""
-    spark = df.sparkSession
-    path = work_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

@@ -6,6 +6,7 @@ import datetime as dt
 import itertools
 from collections import deque
 
+import pytest
 from pyspark.sql import functions as F
 
 from meshkpi.operators import graph as G
@@ -79,6 +80,26 @@ def test_selection_cube_matches_brute_force(spark, small_dir):
     assert got == _brute_cube([r.asDict() for r in rows], dims)
 
 
+@pytest.mark.parametrize("most_codes", [1, 50, 1 << 18])
+def test_selection_cube_shuffles_no_combination(spark, capsys, monkeypatch, most_codes):
+    monkeypatch.setattr(SE, "MOST_CODES", most_codes)
+    rows = [
+        {"node_count": 2, "partnerid": "p1", "status": None, "app_version": "All", "trigger_type": ["a", "b", None], "bhtype": []},
+        {"node_count": None, "partnerid": "p2", "status": "ok", "app_version": "1", "trigger_type": ["b"], "bhtype": ["5G", "All"]},
+        {"node_count": 2, "partnerid": "p1", "status": "ok", "app_version": None, "trigger_type": ["a"], "bhtype": ["5G"]},
+        {"node_count": 2, "partnerid": "p1", "status": "ok", "app_version": "1", "trigger_type": ["a"], "bhtype": None},
+    ]
+    schema = "node_count int, partnerid string, status string, app_version string, triggers array<string>, bhtype array<string>"
+    tuples = spark.createDataFrame([tuple(r.values()) for r in rows], schema)
+    cube = SE.expand_dimensions(tuples, list(rows[0]))
+    capsys.readouterr()
+    cube.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    found = [tuple(r) for r in cube.collect()]
+    assert len(found) == len(set(found)) and set(found) == _brute_cube(rows, list(rows[0]))
+
+
 def test_selection_merge_is_null_safe_and_idempotent(spark):
     schema = ", ".join(f"{c} string" for c in SELECTION_COLUMNS)
     row = tuple([None] + ["x"] * 12)
@@ -90,6 +111,16 @@ def test_selection_merge_is_null_safe_and_idempotent(spark):
     assert again.count() == 0
 
 
+def test_merge_of_a_cube_shuffles_nothing(spark, capsys):
+    schema = ", ".join(f"{c} string" for c in SELECTION_COLUMNS)
+    known, new = (spark.createDataFrame([tuple([v] * 13)], schema) for v in "xy")
+    inserted = SE.new_selections(new, F.broadcast(known), distinct=True)
+    capsys.readouterr()
+    inserted.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert [tuple(r) for r in inserted.collect()] == [tuple(["y"] * 13)]
+
+
 def test_outcome_flags(spark):
     summary = spark.createDataFrame(
         [("r1", "2026-03-27 10", "2026-03-27 10", 0, 0), ("r2", "2026-03-27 11", "2026-03-27 11", 0, 0),
