@@ -87,9 +87,11 @@ def rollout_effect(spark: SparkSession, tables_dir: str, cfg: KpiConfig = DEFAUL
     near = runs.where("ts IS NOT NULL").withColumnRenamed("ts", "at").select(
         "locationId", "at", F.explode(F.array(F.date_sub(day, 1), day, F.date_add(day, 1))).alias("day"), F.lit(None).cast(rollouts.schema["rollout"].dataType).alias("rollout")
     )
-    counted = "count_if(rollout IS NULL) OVER (PARTITION BY locationId, day ORDER BY at RANGE BETWEEN {})"
-    before = F.expr(counted.format("INTERVAL '1 00:00:00' DAY TO SECOND PRECEDING AND INTERVAL '0 00:00:00.000001' DAY TO SECOND PRECEDING"))
-    after = F.expr(counted.format("CURRENT ROW AND INTERVAL '0 23:59:59.999999' DAY TO SECOND FOLLOWING"))
+    # Counts from the start of the day's order: each is kept up while the rows pass, where a
+    # frame of 24 hours would be counted anew for every row.
+    until = "count_if(rollout IS NULL) OVER (PARTITION BY locationId, day ORDER BY at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '{}' DAY TO SECOND {})"
+    day_before, rollout_at, day_after = (F.expr(until.format(*x)) for x in (("1 00:00:00.000001", "PRECEDING"), ("0 00:00:00.000001", "PRECEDING"), ("0 23:59:59.999999", "FOLLOWING")))
+    before, after = rollout_at - day_before, day_after - rollout_at
     own = F.col("rollout.own")
     own_before = F.coalesce((own >= F.col("at") - one_day) & (own < F.col("at")), F.lit(False)).cast("long")
     own_after = F.coalesce((own >= F.col("at")) & (own < F.col("at") + one_day), F.lit(False)).cast("long")

@@ -35,3 +35,17 @@ def test_clashes_leave_linked_pairs_and_missing_nodes_out(spark, tmp_path):
     rows = [response(topology=current, proposal=proposal)] * 2
     staging(spark, rows).write.parquet(f"{tmp_path}/solver_responses.parquet")
     assert [tuple(r) for r in rollouts.channel_clashes(spark, str(tmp_path)).collect()] == [("r1", "5G", 1, 0)]
+
+
+def test_runs_around_a_rollout_are_counted_in_one_pass(spark, tmp_path, capsys):
+    # The home runs every 6 hours for 6 days; r12 is rolled out at noon of the fourth day.
+    runs = [(f"r{k}", "home", f"2026-03-{1 + k // 4:02d}T{k % 4 * 6:02d}:00:00Z") for k in range(24)]
+    spark.createDataFrame(runs, "id string, locationId string, createdAt string").write.parquet(f"{tmp_path}/solver_responses.parquet")
+    outcome = "SELECT 'c' AS change_id, 'r12' AS optimizationid, 'MESH' AS source_type, 'succeeded' AS topology_change_status, timestamp'2026-03-04 12:00:00' AS completed_at"
+    spark.sql(outcome).write.parquet(f"{tmp_path}/change_outcomes.parquet")
+    effect = rollouts.rollout_effect(spark, str(tmp_path))
+    effect.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("RangeFrame") == plan.count("RangeFrame, unboundedpreceding") > 0
+    # Before: 12:00, 18:00 and 06:00, without r12 at midnight. After: 12:00 to 06:00.
+    assert [tuple(r)[1:] for r in effect.collect()] == [("succeeded", 1, 3, 4, 0, 1)]
