@@ -179,6 +179,48 @@ def radio_pairs(staging: DataFrame, cfg: KpiConfig = DEFAULT_CONFIG, keep: list[
     return with_radio_flags(flat, cfg)
 
 
+def radio_pair_array(cfg: KpiConfig = DEFAULT_CONFIG) -> Column:
+    """The pairs of radio_pairs as one array per response, with what run KPIs need of them.
+
+    NULL without a current topology.  Work that ends in one row per response needs
+    neither a row per pair nor the response's columns on each of them.
+    """
+
+    def joined(items: Column, pairs_of) -> Column:
+        return F.flatten(F.array_compact(F.transform(items, pairs_of)))
+
+    def pair(c, cr, r):
+        model, is_gateway = c.getField("model"), c.getField("isGateway")
+        channel, parent = r.getField("channel"), r.getField("parentId")
+        uncleared = F.exists("nol", lambda x: (x.getField("state") == F.lit(cfg.nol_uncleared_state)) & (x.getField("channel") == channel))
+        changed = R.channel_changed(cr.getField("channel"), cr.getField("channelWidth"), channel, r.getField("channelWidth"))
+        return F.struct(
+            c.getField("id").alias("node"),
+            cr.getField("freqBand").alias("band"),
+            c.getField("firmwareVersion").alias("firmware"),
+            R.gateway_model(model, is_gateway, cfg).alias("gateway_model"),
+            R.extender_model(model, is_gateway).alias("extender_model"),
+            R.flag(~R.gateway_role(model, is_gateway, cfg)).alias("extends"),
+            R.flag(R.has_parent(parent)).alias("uplinked"),
+            R.fronthaul_vaps(cr.getField("vaps"), cfg).alias("fhvaps"),
+            changed.alias("changed"),
+            R.dormant(parent, r.getField("vaps")).alias("dormant"),
+            R.flag(channel.isin(*cfg.dfs_channels) & uncleared).alias("dfs_bad_rec"),
+            R.backhaul_mismatch(parent, channel, F.col("optimizedTopology")).alias("bhmismatch"),
+        )
+
+    def of_radios(c, o):
+        def same_band(cr):
+            return F.filter(o.getField("wifiConfig"), lambda r: r.getField("freqBand") == cr.getField("freqBand"))
+
+        return joined(c.getField("wifiConfig"), lambda cr: F.transform(same_band(cr), lambda r: pair(c, cr, r)))
+
+    def of_node(c):
+        return joined(F.filter("optimizedTopology", lambda o: o.getField("id") == c.getField("id")), lambda o: of_radios(c, o))
+
+    return joined(F.col("topology"), of_node)
+
+
 def with_radio_flags(pairs: DataFrame, cfg: KpiConfig = DEFAULT_CONFIG) -> DataFrame:
     """Add the per-radio predicates that only need the pair's own columns."""
     role = R.gateway_role(F.col("model"), F.col("isGateway"), cfg)

@@ -18,8 +18,8 @@ from meshkpi.functions.slots import arrival_hour
 from meshkpi.operators import nodes as N
 from meshkpi.operators import topology as TP
 from meshkpi.operators.summary import run_level, run_summary as build_run_summary
-from meshkpi.sources.storage import read_table, work_path
-from meshkpi.sources.staging import write_summary
+from meshkpi.sources.staging import read_summary, write_summary
+from meshkpi.sources.storage import read_table, stored, work_path
 
 STAGING = "solver_responses"
 
@@ -227,11 +227,14 @@ def run_radio_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_summary(spark: SparkSession, tables_dir: str, summary_path: str | None = None) -> DataFrame:
     """The flagship KPI build over all staged responses.
 
-    The summary is computed once (checkpointed), written partitioned by
-    arrival hour (to ``summary_path``, or a fresh work folder), and the
-    materialised rows are returned.
+    The summary is computed once and written partitioned by arrival hour, to a fresh
+    work folder that is then read, or to ``summary_path``, which may hold other hours.
     """
-    path = summary_path or work_path(spark, "run_summary")
-    summary = build_run_summary(_staging(spark, tables_dir)).checkpoint()
+    summary = build_run_summary(_staging(spark, tables_dir))
+    if summary_path:
+        summary = stored(summary, "run_summary")
+        write_summary(summary, summary_path)
+        return summary
+    path = work_path(spark, "run_summary")
     write_summary(summary, path)
-    return summary
+    return read_summary(spark, path)

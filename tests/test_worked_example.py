@@ -40,3 +40,20 @@ def test_repeated_response_counts_again(spark):
     assert r.dormantall == 4 and r.bhrecomm == 4 and r.fhvaps == 12
     assert r.bandcount == 4 * 7
     assert r.islanded_nodes == 1
+
+
+def test_different_responses_of_one_run_key(spark):
+    """Two equal responses and one with fewer radios: KPIs over all radios see them together."""
+    smaller = worked_example()
+    smaller["optimizedTopology"] = smaller["optimizedTopology"][:2]
+    rows = run_summary(staging(spark, [worked_example(), worked_example(), smaller])).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert r.bandcount == 4 * 3 * 3 + 3 * 2 * 2
+    assert r.nodemac == ["a", "b", "c", "g"]
+    assert r.dormantall == 2 * 2 + 1 and r.islanded_nodes == 1
+
+
+def test_one_row_per_response_is_shuffled(spark):
+    plan = run_summary(staging(spark, [worked_example()]))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Generate" not in plan
