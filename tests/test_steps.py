@@ -166,3 +166,13 @@ def test_roll_ups(spark, tmp_path):
     stored = f"{tmp_path}/summary"
     write_summary(run_summary(staging(spark, [worked_example()])), stored)
     assert _rows(insights.partner_daily_kpis(spark, "unused", summary_path=stored)) == by_partner
+
+
+def test_expanded_dimensions_are_shuffled_as_numbers(spark):
+    """No text of a tuple is shuffled, and a small selections table goes to the tasks."""
+    cube = SE.selection_cube(run_summary(staging(spark, [worked_example()])))
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and all("_place" in line for line in exchanges), plan
+    assert SE.new_selections(cube, cube.limit(5), distinct=True)._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin") == 1
+    assert SE.new_selections(cube, cube, distinct=True).count() == 0
