@@ -1,13 +1,16 @@
 """Per-run KPI aggregation: one row per run key and arrival hour.
 
 A response holds all of its radio pairs, so its KPIs are worked out inside its row,
-and what is shuffled is one row per response instead of one per radio.  Two
-aggregations follow:
+and what is shuffled is one row per response instead of one per radio.  The responses of
+a run and arrival hour are brought together once; two aggregations follow there:
 
-1. equal responses -> one row with their number.  This combines before the shuffle,
-   so a run delivered a million times in one hour does not land in one task;
+1. equal responses -> one row with their number, so that a run delivered a million times
+   in one hour takes no more memory than one delivered once;
 2. the different responses of a run key and arrival hour -> one row.
 
+Most responses differ, so combining them before the shuffle would save nothing and hold
+all responses of a file in memory.
+
 Most runs have one response an hour, but KPIs over all radios of a group need them
 together: ``bandcount`` (each pair counts the pairs sharing its node and band, so k
 pairs add k*k) and ``islanded_nodes`` (nodes acting as extender with no uplink on any
@@ -106,7 +109,10 @@ def _over_radios(responses: Column) -> dict[str, Column]:
 
 
 def aggregate_responses(staging: DataFrame, keys: dict[str, Column], columns: list[str], cfg: KpiConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row of KPI ``columns`` per value of ``keys`` with a radio pair (see module doc)."""
+    """One row of KPI ``columns`` per value of ``keys`` with a radio pair (see module doc).
+
+    The keys include optimizationid and arrival_hour.
+    """
     pairs = F.col("_pairs")
     counts, changes, sets = ({n: c for n, c in kpis.items() if n in columns} for kpis in (_counts(cfg), _changes(cfg), _sets()))
     of_radios = [c for c in RADIO_COLUMNS if c in columns]
@@ -116,7 +122,10 @@ def aggregate_responses(staging: DataFrame, keys: dict[str, Column], columns: li
     rows = staging.select(*[c.alias(n) for n, c in keys.items()], radio_pair_array(cfg).alias("_pairs"))
     bands = {"_idle": "dormant", "_uplinks": "uplinked", "_changed": "changed"}
     rows = rows.withColumns({n: _where(pairs, flag).getField("band") for n, flag in bands.items()})
-    responses = rows.select(*keys, *[c.alias(n) for n, c in own.items()]).groupBy(*keys, *own).agg(F.count(F.lit(1)).alias("_copies"))
+    # A fixed number of parts: coalesced ones would be small to read, but not to hold.
+    parts = int(staging.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    together = rows.select(*keys, *[c.alias(n) for n, c in own.items()]).repartition(parts, "optimizationid", "arrival_hour")
+    responses = together.groupBy(*keys, *own).agg(F.count(F.lit(1)).alias("_copies"))
 
     paired = F.array_size("_radios") > 0 if of_radios else F.col("_radios")
     kept = F.struct(*[F.col(f"_{n}").alias(n) for n in [*sets, "radios", "copies"]])

@@ -1,5 +1,5 @@
-"""Physical plan checks: no Python evaluation, no cartesian product, two
-hash exchanges in the run summary, and slot filters that prune partitions."""
+"""Physical plan checks: no Python evaluation, no cartesian product, one
+hash exchange in the run summary, and slot filters that prune partitions."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ def test_summary_plan_shape(spark, small_dir):
     plan = _plan(run_summary(staged))
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "Window"):
         assert banned not in plan, banned
-    assert plan.count("Exchange hashpartitioning") == 2, plan
+    assert plan.count("Exchange hashpartitioning") == 1, plan
 
 
 def test_hour_filter_prunes_slot_partitions(spark, small_dir):
@@ -34,3 +34,9 @@ def test_hour_filter_prunes_slot_partitions(spark, small_dir):
     assert "hour" in partition_filters and "day" in partition_filters, plan
     n = read_table(spark, small_dir, "solver_responses").where("year='2026' and month='03' and day='05' and hour='10'").count()
     assert picked.count() == n
+
+
+def test_summary_holds_no_responses_before_the_shuffle(spark, small_dir):
+    """Combining before the shuffle keeps nearly every response of a file in memory."""
+    plan = _plan(run_summary(read_table(spark, small_dir, "solver_responses")))
+    assert "HashAggregate" not in plan.split("Exchange hashpartitioning", 1)[1], plan
