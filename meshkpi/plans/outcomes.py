@@ -9,7 +9,7 @@ from meshkpi.operators import outcomes as OC
 from meshkpi.operators.summary import run_summary
 from meshkpi.plans.tables import reconcile_summary_folder
 from meshkpi.sources.staging import read_summary, write_summary
-from meshkpi.sources.storage import read_table, work_path
+from meshkpi.sources.storage import read_table, stored, work_path
 
 STAGING = "solver_responses"
 
@@ -62,8 +62,9 @@ def outcome_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def outcome_success_rate(spark: SparkSession, tables_dir: str, as_of: str = "2026-03-31", lookback_days: int = 31) -> DataFrame:
     """Share of reconciled runs whose topology change succeeded, per partner."""
-    # Reconciliation reads the summary twice (match keys, then rows): materialise it once.
-    summary = run_summary(read_table(spark, tables_dir, STAGING)).checkpoint()
+    # Reconciliation reads the summary twice (match keys, then rows): store what it needs once.
+    summary = run_summary(read_table(spark, tables_dir, STAGING)).select("partnerid", *OC.OUTCOME_COLUMNS)
+    summary = stored(summary, "run_summary")
     recent = OC.recent_outcomes(read_table(spark, tables_dir, "change_outcomes"), as_of, lookback_days)
     updated = OC.outcome_update(summary, recent)
     reconciled = (F.col("topology_change_succeeded") + F.col("topology_change_failed")) == 1
