@@ -138,7 +138,9 @@ def channel_clashes(spark: SparkSession, tables_dir: str) -> DataFrame:
         nodes = F.transform(topology, lambda n: F.struct(F.lit(proposed).alias("proposed"), n["id"].alias("node"), radios(n).alias("radios")))
         return F.coalesce(nodes, F.array())
 
-    nodes = read_table(spark, tables_dir, STAGING).where("id IS NOT NULL").select(F.col("id").alias("optimizationid"), F.inline(F.concat(side("topology", 0), side("optimizedTopology", 1))))
+    # A run is shuffled once, before its nodes and radios become rows.
+    runs = read_table(spark, tables_dir, STAGING).where("id IS NOT NULL").select(F.col("id").alias("optimizationid"), F.concat(side("topology", 0), side("optimizedTopology", 1)).alias("nodes"))
+    nodes = runs.repartition("optimizationid").select("optimizationid", F.inline("nodes"))
     radios = (
         nodes.where("node IS NOT NULL").select("optimizationid", "node", "proposed", F.explode_outer("radios").alias("r"))
         .groupBy("optimizationid", "node").agg(F.collect_set(F.struct("proposed", "r.*")).alias("radios"), F.min("proposed").alias("a"), F.max("proposed").alias("b"))
