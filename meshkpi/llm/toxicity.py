@@ -31,6 +31,8 @@ LEAST_SUPPORT = 3.5
 LEAST_LOG_ODDS = 2.0
 STEP_DOWN = 0.04
 _FILTER_BITS = 20
+#: Terms of texts that a task counts at a time; each takes about 100 bytes then.
+TERMS_AT_ONCE = 1 << 20
 
 
 @dataclass
@@ -59,12 +61,32 @@ def _levels(data: np.ndarray, offsets: np.ndarray):
     return [h ^ np.uint64(k) for k, h in enumerate(hashes)], row, start, end
 
 
+def _counted(found: list[np.ndarray]) -> pa.RecordBatch:
+    """(term, label, mark) columns of texts -> one row per term and label."""
+    terms, label, marks = np.concatenate(found, axis=1)
+    order = np.lexsort((label, terms))
+    terms, label, marks = terms[order], label[order], marks[order]
+    new = np.flatnonzero(np.r_[True, (terms[1:] != terms[:-1]) | (label[1:] != label[:-1])]) if len(terms) else np.zeros(0, np.int64)
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(terms[new].view(np.int64)),
+            pa.array(label[new].astype(np.int64)),
+            pa.array(np.diff(np.r_[new, len(terms)]).astype(np.int64)),
+            pa.array((np.bitwise_or.reduceat(marks, new) if len(new) else marks).view(np.int64)),
+        ],
+        names=["term", "toxic", "texts", "before"],
+    )
+
+
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """text, toxic -> per term and label: texts and a bitmap of the words before it."""
+    """text, toxic -> per term and label: texts and a bitmap of the words before it.
+
+    A term comes in several rows if the texts have more than TERMS_AT_ONCE terms.
+    """
     for batch in batches:
         data, offsets = utf8(batch.column(0))
         toxic = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
-        found = [np.zeros((3, 0), np.uint64)]
+        found, size = [np.zeros((3, 0), np.uint64)], 0
         for first, last in blocks(offsets):
             levels, row, _, _ = _levels(data, offsets[first : last + 1])
             before = np.uint64(1) << np.concatenate([[np.uint64(0)], levels[0][:-1] >> np.uint64(58)]).astype(np.uint64)[: len(levels[0])]
@@ -73,19 +95,11 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 terms, at = np.unique(np.concatenate([h[own] for h in levels]), return_index=True)
                 marks = np.tile(before[own], len(levels))[at]
                 found.append(np.stack([terms, np.full(len(terms), toxic[first + k], np.uint64), marks]))
-        terms, label, marks = np.concatenate(found, axis=1)
-        order = np.lexsort((label, terms))
-        terms, label, marks = terms[order], label[order], marks[order]
-        new = np.flatnonzero(np.r_[True, (terms[1:] != terms[:-1]) | (label[1:] != label[:-1])]) if len(terms) else np.zeros(0, np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(terms[new].view(np.int64)),
-                pa.array(label[new].astype(np.int64)),
-                pa.array(np.diff(np.r_[new, len(terms)]).astype(np.int64)),
-                pa.array((np.bitwise_or.reduceat(marks, new) if len(new) else marks).view(np.int64)),
-            ],
-            names=["term", "toxic", "texts", "before"],
-        )
+                size += len(terms)
+                if size >= TERMS_AT_ONCE:
+                    yield _counted(found)
+                    found, size = [np.zeros((3, 0), np.uint64)], 0
+        yield _counted(found)
 
 
 def _support(label: int):
