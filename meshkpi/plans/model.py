@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from meshkpi.operators import outcomes as OC
 from meshkpi.operators.summary import run_summary
-from meshkpi.sources.storage import read_table
+from meshkpi.sources.storage import read_table, stored
 
 CATEGORICAL = ["status", "optimizationtype", "partnerid", "dfsstate", "Regulatory_domain", "solver_version", "app_version"]
 NUMERIC = [
@@ -53,14 +53,14 @@ def outcome_success_model(
     spark: SparkSession, tables_dir: str, as_of: str = "2026-03-31", lookback_days: int = 31, split_hour: str = "2026-03-22"
 ) -> DataFrame:
     """Train on reconciled runs before ``split_hour`` and score the later ones."""
-    summary = run_summary(read_table(spark, tables_dir, "solver_responses")).checkpoint()
+    summary = stored(run_summary(read_table(spark, tables_dir, "solver_responses")), "run_summary")
     recent = OC.recent_outcomes(read_table(spark, tables_dir, "change_outcomes"), as_of, lookback_days)
     labelled = (
         OC.outcome_update(summary, recent)
         .where((F.col("topology_change_succeeded") + F.col("topology_change_failed")) == 1)
         .withColumn("label", F.col("topology_change_succeeded").cast("double"))
     )
-    data = features(labelled).checkpoint()
+    data = stored(features(labelled), "labelled_runs")
     train = data.where(F.col("timewindow") < split_hour)
     test = data.where(F.col("timewindow") >= split_hour)
     fitted = success_pipeline().fit(train)
