@@ -18,6 +18,7 @@ from meshkpi.plans import tables as TB
 from meshkpi.plans.schedule import KpiTables, scheduled_load
 from meshkpi.schema import SELECTION_SCHEMA, SLOT_COLUMNS, STAGING_READ_SCHEMA
 from meshkpi.sources import catalog as CT
+from meshkpi.sources.staging import read_summary, write_summary
 from meshkpi.streaming import responses as ST
 
 from builders import response, staging, worked_example
@@ -51,6 +52,30 @@ def test_refresh_converges_and_second_run_is_a_no_op(spark):
     assert spark.table(summary).count() == 4 and spark.table(selections).count() == n_sel
 
 
+def test_inserted_selections_are_written_once(spark, monkeypatch):
+    table = TB.unique_table_name("selections")
+    CT.create_table(spark, table, SELECTION_SCHEMA, [])
+    first, second = (spark.createDataFrame([(v,) for v in values], "partnerid string") for values in (["a", None, "a"], ["a", "b", None]))
+    monkeypatch.setattr(TB, "stored", None)
+    inserted = TB.merge_selections(spark, table, first)
+    assert TB.merge_selections(spark, table, second).select("partnerid").collect() == [("b",)]
+    assert {r.partnerid for r in inserted.collect()} == {"a", None} and inserted.count() == 2
+    assert TB.merge_selections(spark, table, second).count() == 0 and spark.table(table).count() == 3
+
+
+def test_reconciled_hours_are_written_once(spark, tmp_path, monkeypatch):
+    rows = run_summary(staging(spark, _hour_rows("10", "a") + _hour_rows("11", "b")))
+    write_summary(rows, str(tmp_path / "summary"))
+    recent = rows.where("optimizationid = 'a-15'").select(
+        "optimizationid", F.to_date(F.substring("timewindow", 1, 10)).alias("dt"), F.lit("mesh").alias("source_type"), F.lit("succeeded").alias("cc_status")
+    )
+    recent = spark.createDataFrame(recent.collect(), recent.schema)
+    monkeypatch.setattr(TB, "stored", None)
+    assert TB.reconcile_summary_folder(spark, str(tmp_path / "summary"), recent) == ["2024-01-05 10"]
+    got = read_summary(spark, str(tmp_path / "summary"))
+    assert got.count() == 8 and [r.optimizationid for r in got.where("topology_change_succeeded = 1").collect()] == ["a-15"]
+
+
 def test_replace_hours_clears_hours_without_rows(spark):
     table = TB.unique_table_name("summary")
     TB.create_summary_table(spark, table)
