@@ -2,14 +2,16 @@
 
 A tokenizer that splits a text into words before it merges bytes gives a word the
 same ids wherever it stands.  Each distinct word is therefore encoded once and
-remembered; a text's ids are its words' ids in a row.  The shortcut applies to
-texts of common Latin characters, for which the word split is restated below;
+remembered; a text's ids are its words' ids in a row.  A word goes straight to the
+library's merge model, since it needs no more cleaning or splitting.  The shortcut applies
+to texts of common Latin characters, for which the word split is restated below;
 any other text, and any with an added token of the vocabulary, such as an end mark,
 goes to the library whole.
 """
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import re
@@ -33,6 +35,17 @@ _SPACED = f"{_ENDINGS}| ?[{_LETTER}]+| ?[{_NUMBER}]+| ?[^\\s{_LETTER}{_NUMBER}]+
 _PLAIN = f"{_ENDINGS}|[{_LETTER}]+|[{_NUMBER}]|[^\\s{_LETTER}{_NUMBER}]+"
 
 
+def _byte_characters() -> str:
+    """The character for each byte in byte-level vocabularies; a new line stays, to separate words."""
+    shown, other = {*range(33, 127), *range(161, 173), *range(174, 256)}, iter(range(256, 512))
+    characters = [chr(b if b in shown else next(other)) for b in range(256)]
+    characters[ord("\n")] = "\n"
+    return "".join(characters)
+
+
+_BYTES = _byte_characters()
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids; no special tokens are put around them."""
 
@@ -48,15 +61,21 @@ class Encoder:
         self.words = None
         if split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"] and shape is None:
             self.words = re.compile(_SPACED)
-        elif shape and [n["type"] for n in shape.get("normalizers", [])] == ["NFC", "Replace", "Lowercase"] and split.get("type") == "Sequence":
+        elif shape and [n["type"] for n in shape.get("normalizers", [])] == ["NFC", "Replace", "Lowercase"] and [s["type"] for s in split.get("pretokenizers", [])] == ["Split", "ByteLevel"]:
             self.words, self.lower = re.compile(_PLAIN), True
         added = [re.escape(t["content"]) for t in setup.get("added_tokens") or []]
         self.added = re.compile("|".join(added) or "(?!)", re.IGNORECASE if self.lower else 0)
         self.known: dict[str, bytes] = {}
+        self.merged = self.tokenizer.model.tokenize
 
     def _library(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of words without a new line."""
+        spelled = codecs.charmap_decode("\n".join(words).encode(), "strict", _BYTES)[0]
+        return [array("I", [t.id for t in self.merged(w)]).tobytes() for w in spelled.split("\n")]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if self.words is None:
             return self._library(texts)
@@ -65,8 +84,11 @@ class Encoder:
         if len(self.known) + len(new) > MOST_WORDS:
             self.known.clear()
             new = set().union(*filter(None, split))
-        words = list(new)
-        self.known.update(zip(words, self._library(words), strict=True))
+        lines = [w for w in new if "\n" in w]
+        self.known.update(zip(lines, self._library(lines), strict=True))
+        words = list(new.difference(lines))
+        if words:
+            self.known.update(zip(words, self._word_ids(words), strict=True))
         known = self.known.__getitem__
         return [self._library([t])[0] if own is None else b"".join(map(known, own)) for t, own in zip(texts, split, strict=True)]
 
@@ -82,3 +104,4 @@ def encoded(column: pa.Array, path: str) -> Iterator[bytes]:
     own = encoder(path)
     for k in range(0, len(column), GROUP):
         yield from own.encode([t or "" for t in column[k : k + GROUP].to_pylist()])
+    own.known.clear()  # the process lives on, and what it runs next needs the memory

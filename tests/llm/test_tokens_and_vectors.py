@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from meshkpi.llm.mixing import mix_sources
 from meshkpi.llm.packing import pack_documents
 from meshkpi.llm.token_files import TokenShard, perfect_hash, read_token_files, slots, write_token_files
-from meshkpi.llm.tokens import encoder
+from meshkpi.llm.tokens import Encoder, encoder
 from meshkpi.llm.top_k import top_k
 from meshkpi.llm.vectors import finite, near_vectors
 from meshkpi.sources.storage import work_path
@@ -52,6 +52,16 @@ def test_ids_are_those_of_a_fresh_tokenizer(name):
     assert encoder(_vocabulary(name)).encode(texts) == want
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_of_common_characters_need_only_the_merge_model(name, monkeypatch):
+    own = Encoder(_vocabulary(name))
+    characters = [chr(c) for c in (*range(0x20, 0x7F), *range(0xA0, 0x130), *range(0x131, 0x180), *range(0x2010, 0x2028), *range(0x2030, 0x205F), 0x20AC)]
+    texts = [f"a{c} {c}b {c}{c} A{c}b{c}" for c in characters]
+    want = own._library(texts)
+    monkeypatch.setattr(own, "_library", lambda found: [] if not found else pytest.fail(f"whole texts: {found}"))
+    assert own.encode(texts) == want
+
+
 def test_packing_round_trip(spark, docs):
     path = _vocabulary("word_bpe_49k.json")
     pieces = pack_documents(docs, path, end_id=2, length=256, piece=64).toPandas()
