@@ -32,7 +32,7 @@ LEAST_LOG_ODDS = 2.0
 STEP_DOWN = 0.04
 _FILTER_BITS = 20
 #: Terms of texts that a task counts at a time; each takes about 100 bytes then.
-TERMS_AT_ONCE = 1 << 20
+TERMS_AT_ONCE = 1 << 18
 
 
 @dataclass
